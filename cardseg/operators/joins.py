@@ -1,0 +1,17 @@
+"""Joins against small reference tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; beyond ``max_rows`` it joins by shuffle.
+
+    Used for reference tables such as merchants, whose size is fixed rather than
+    growing with the feed; the count is one cheap pass over a small table.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
