@@ -614,3 +614,20 @@ def segment_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("both"), F.lit(0)).cast("bigint").alias("both_unused"),
         F.coalesce(F.sum("holders"), F.lit(0)).cast("bigint").alias("complete_holders"),
     )
+
+
+# ---------------------------------------------------------------- Spark ML estimators
+
+
+def sparkml_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardseg.operators import sparkml
+
+    plane = build_plane(card_summaries(spark, data_dir), keep=())
+    return sparkml.kmeans_segments(plane.points)
+
+
+def sparkml_gmm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardseg.operators import sparkml
+
+    plane = build_plane(card_summaries(spark, data_dir), keep=())
+    return sparkml.gmm_segments(plane.points)
