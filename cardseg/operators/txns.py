@@ -33,9 +33,9 @@ def with_normalised_kind(txns: DataFrame) -> DataFrame:
     return txns.withColumn("kind", normalised_kind("kind"))
 
 
-def usable(kind: Column = F.col("kind")) -> Column:
+def usable(kind: str = "kind") -> Column:
     """A normalised row is usable when its kind is valid and it has an amount (zero is fine)."""
-    return kind.isin(*VALID_KINDS) & F.col("amount").isNotNull()
+    return F.col(kind).isin(*VALID_KINDS) & F.col("amount").isNotNull()
 
 
 def dedupe_card_txns(txns: DataFrame) -> DataFrame:

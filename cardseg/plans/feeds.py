@@ -21,6 +21,72 @@ from cardseg.sources import tables
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB, tables as views under their names, time zone UTC).
+
+_WINDOW = "txn_ts >= TIMESTAMPTZ '2026-07-01 00:00:00+00' AND txn_ts < TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+_KINDS = "('purchase', 'installment_purchase', 'cash_advance', 'payment', 'refund')"
+
+DEDUPE_CARD_TXNS_SQL = f"""
+SELECT DISTINCT txn_id, cust_id, txn_ts, posted_ts, lower(trim(kind)) AS kind, amount, merchant_id, installments
+FROM card_txns WHERE lower(trim(kind)) IN {_KINDS} AND amount IS NOT NULL
+"""
+
+HOLDER_TXN_ROLLUP_SQL = f"""
+SELECT cust_id,
+  coalesce(sum(amount) FILTER (kind IN ('purchase', 'installment_purchase')), 0) AS purchases,
+  coalesce(sum(amount) FILTER (kind = 'purchase'), 0) AS oneoff_purchases,
+  coalesce(sum(amount) FILTER (kind = 'installment_purchase'), 0) AS installments_purchases,
+  coalesce(sum(amount) FILTER (kind = 'cash_advance'), 0) AS cash_advance,
+  coalesce(sum(amount) FILTER (kind = 'payment'), 0) AS payments,
+  coalesce(sum(amount) FILTER (kind = 'refund'), 0) AS refunds,
+  count(*) FILTER (kind IN ('purchase', 'installment_purchase')) AS purchases_trx,
+  count(*) FILTER (kind = 'cash_advance') AS cash_advance_trx
+FROM ({DEDUPE_CARD_TXNS_SQL}) t WHERE {_WINDOW} GROUP BY cust_id
+"""
+
+LATE_TXN_REPORT_SQL = f"""
+SELECT CAST(date_trunc('month', posted_ts) AS DATE) AS month, count(*) AS txns,
+  count(*) FILTER (epoch_us(posted_ts) - epoch_us(txn_ts) > 7 * 86400000000) AS late_txns,
+  count(*) FILTER (epoch_us(posted_ts) - epoch_us(txn_ts) > 7 * 86400000000) / count(*) AS late_share,
+  CAST(floor(max(epoch_us(posted_ts) - epoch_us(txn_ts)) / 3600000000) AS BIGINT) AS max_delay_hours
+FROM ({DEDUPE_CARD_TXNS_SQL}) t GROUP BY 1
+"""
+
+APPROX_DISTINCT_ACTIVE_HOLDERS_SQL = f"""
+SELECT CAST(date_trunc('month', txn_ts) AS DATE) AS month, count(DISTINCT cust_id) AS active_holders
+FROM ({DEDUPE_CARD_TXNS_SQL}) t GROUP BY 1
+"""
+
+TXN_VALIDATION_SQL = f"""
+SELECT txn_id, reason IS NULL AS accepted, reason FROM (
+  SELECT t.txn_id, CASE
+    WHEN lower(trim(t.kind)) NOT IN {_KINDS} THEN 'bad_kind'
+    WHEN t.amount IS NULL THEN 'null_amount'
+    WHEN t.merchant_id IS NOT NULL AND m.merchant_id IS NULL THEN 'unknown_merchant'
+    WHEN NOT ({_WINDOW}) THEN 'outside_window'
+    WHEN t.posted_ts < t.txn_ts THEN 'posted_before_use'
+  END AS reason
+  FROM card_txns t LEFT JOIN (SELECT DISTINCT merchant_id FROM merchants) m ON t.merchant_id = m.merchant_id)
+"""
+
+CURRENT_STATEMENTS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM statements)
+QUALIFY row_number() OVER (PARTITION BY cust_id, cycle_end ORDER BY loaded_ts DESC, statement_id DESC) = 1
+"""
+
+HOLDER_STATEMENT_ROLLUP_SQL = f"""
+WITH s AS (
+  SELECT *, lag(cycle_end) OVER w AS prev_end, lag(closing_balance) OVER w AS prev_bal
+  FROM ({CURRENT_STATEMENTS_SQL}) c WINDOW w AS (PARTITION BY cust_id ORDER BY cycle_end)),
+e AS (SELECT *, prev_end = last_day(cycle_end - INTERVAL 1 MONTH) AND prev_bal > 0 AS eligible FROM s)
+SELECT cust_id, count(*) AS cycles,
+  arg_max(credit_limit, cycle_end) FILTER (credit_limit IS NOT NULL) AS credit_limit,
+  avg(closing_balance) AS avg_balance,
+  CAST(count(*) FILTER (eligible AND amount_paid >= prev_bal) AS DOUBLE)
+    / nullif(count(*) FILTER (eligible), 0) AS full_paid_share
+FROM e GROUP BY cust_id
+"""
+
 
 def table(spark: SparkSession, name: str) -> PublishedTable:
     return PublishedTable(spark, f"{shared_dir(spark)}/cardseg/tables/{name}")

@@ -24,6 +24,83 @@ from cardseg.operators.quantiles import approx_cut_points, approx_quantiles, exa
 from cardseg.sources.tables import card_summaries
 
 SWEEP_KS = tuple(range(2, 10))
+
+# Reference SQL (DuckDB, tables as views under their names) stating what some queries return.
+
+_FEATURE_LIST = ", ".join(FEATURES)
+_COMPLETE = " AND ".join(f"{f} IS NOT NULL AND NOT isnan(CAST({f} AS DOUBLE))" for f in FEATURES)
+
+CURRENT_SUMMARIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM card_summaries),
+latest AS (SELECT CUST_ID, max(extract_ts) AS ts FROM d GROUP BY CUST_ID),
+top AS (SELECT d.* FROM d JOIN latest l ON d.CUST_ID = l.CUST_ID AND d.extract_ts = l.ts),
+single AS (SELECT CUST_ID FROM top GROUP BY CUST_ID HAVING count(*) = 1)
+SELECT top.* FROM top WHERE CUST_ID IN (SELECT CUST_ID FROM single)
+"""
+
+COMPLETE_HOLDERS_SQL = f"""
+SELECT CUST_ID, {_FEATURE_LIST} FROM ({CURRENT_SUMMARIES_SQL}) c WHERE {_COMPLETE}
+"""
+
+ROW_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM card_summaries) AS total,
+       (SELECT count(DISTINCT CUST_ID) FROM card_summaries) AS holders,
+       (SELECT count(*) FROM ({CURRENT_SUMMARIES_SQL}) c) AS current,
+       (SELECT count(*) FROM ({COMPLETE_HOLDERS_SQL}) k) AS complete,
+       (SELECT count(*) FROM ({CURRENT_SUMMARIES_SQL}) c) - (SELECT count(*) FROM ({COMPLETE_HOLDERS_SQL}) k) AS dropped
+"""
+
+PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CUST_ID) AS INTEGER) AS rank, *
+FROM ({COMPLETE_HOLDERS_SQL}) k ORDER BY CUST_ID LIMIT 3
+"""
+
+FEATURE_NULL_PROFILE_SQL = (
+    f"WITH c AS ({CURRENT_SUMMARIES_SQL}), g AS (SELECT *, "
+    + " + ".join(f"CAST(({f} IS NULL OR isnan(CAST({f} AS DOUBLE))) AS INTEGER)" for f in FEATURES)
+    + " AS gaps FROM c) "
+    + " UNION ALL ".join(
+        f"SELECT {i} AS position, '{f}' AS feature, count(*) AS rows, count(*) FILTER ({f} IS NULL) AS nulls, "
+        f"count(*) FILTER (isnan(CAST({f} AS DOUBLE))) AS nans, "
+        f"count(*) FILTER (({f} IS NULL OR isnan(CAST({f} AS DOUBLE))) AND gaps = 1) AS only_gap FROM g"
+        for i, f in enumerate(FEATURES)
+    )
+)
+
+DUPLICATE_SUMMARY_REPORT_SQL = """
+WITH per_row AS (SELECT *, count(*) AS n FROM card_summaries GROUP BY ALL)
+SELECT CUST_ID, sum(n)::BIGINT AS deliveries, count(*) AS distinct_rows, min(extract_ts) AS first_ts,
+       max(extract_ts) AS last_ts, count(*) > 1 AS conflict
+FROM per_row GROUP BY CUST_ID HAVING sum(n) > 1
+"""
+
+ASSEMBLE_FEATURES_SQL = " UNION ALL ".join(
+    f"SELECT CUST_ID, {i} AS position, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM ({COMPLETE_HOLDERS_SQL}) k"
+    for i, f in enumerate(FEATURES)
+)
+
+SCALER_FIT_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{f}' AS feature, count(*) AS n, avg({f}) AS mean, stddev_samp({f}) AS std "
+    f"FROM ({COMPLETE_HOLDERS_SQL}) k"
+    for i, f in enumerate(FEATURES)
+)
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT CUST_ID,
+       CASE WHEN CAST('0x' || substr(md5('6118:' || CUST_ID), 1, 8) AS BIGINT) < {int(0.7 * 2**32)}
+            THEN 'train' ELSE 'test' END AS split
+FROM ({COMPLETE_HOLDERS_SQL}) k
+"""
+
+SUMMARY_VALIDATION_SQL = f"""
+SELECT CUST_ID, extract_ts, reason IS NULL AS accepted, reason FROM (
+  SELECT *, CASE
+    WHEN trim(CUST_ID) = '' THEN 'blank_id'
+    WHEN NOT ({_COMPLETE}) THEN 'missing_value'
+    WHEN {" OR ".join(f"{c} < 0" for c in summaries.NON_NEGATIVE)} THEN 'negative_amount'
+    WHEN {" OR ".join(f"{c} < 0 OR {c} > 1" for c in summaries.SHARES)} THEN 'bad_share'
+  END AS reason FROM card_summaries)
+"""
 COORDS = ("pc1", "pc2")
 REPORT_COLUMNS = ("PURCHASES", "CREDIT_LIMIT", "BALANCE", "extract_ts")
 
