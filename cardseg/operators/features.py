@@ -72,23 +72,50 @@ def pair_long(complete: DataFrame, features: Sequence[str]) -> DataFrame:
     return complete.select(F.inline(entries))
 
 
+class _CentredProducts:
+    """One pass summing (x - mean)(x - mean)^T over the rows, for ``fitting.run``."""
+
+    where = None
+
+    def __init__(self, means: np.ndarray):
+        self.means = means
+        self.result = None
+        self.done = False
+
+    def params(self):
+        return None if self.done else self.means
+
+    @staticmethod
+    def kernel(means: np.ndarray, values: np.ndarray) -> np.ndarray:
+        centred = values - means
+        return (centred.T @ centred).ravel()
+
+    def update(self, sums) -> None:
+        self.done = True
+        self.result = sums
+
+
 def feature_moments(complete: DataFrame, features: Sequence[str] = FEATURES) -> FeatureMoments:
-    """Count, means and sample covariance of the features from one grouped aggregate."""
+    """Count, means and sample covariance of the features, in two passes.
+
+    The first pass is a JVM aggregate of the count and means. The second sums the
+    outer products of the centred rows in each Arrow batch (``fitting.run``), so the
+    covariance never suffers the cancellation of raw second moments, and each task
+    returns only d*d numbers.
+    """
+    from cardseg.operators import fitting
+
     d = len(features)
-    rows = (
-        pair_long(complete, features)
-        .groupBy("i", "j")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.covar_samp("x", "y").alias("cov"))
-        .collect()
-    )
-    cov = [[None] * d for _ in range(d)]
-    means: list[float | None] = [None] * d
-    n = 0
-    for r in rows:
-        cov[r["i"]][r["j"]] = cov[r["j"]][r["i"]] = r["cov"]
-        if r["i"] == r["j"]:
-            means[r["i"]] = r["mean"]
-            n = int(r["n"])
+    first = fitting.one_pass(complete, [F.count(F.lit(1)).alias("n")] + [F.avg(F.col(f)).alias(f"m{i}") for i, f in enumerate(features)])
+    n = int(first["n"])
+    means = [first[f"m{i}"] for i in range(d)]
+    cov: list[list[float | None]] = [[None] * d for _ in range(d)]
+    if n >= 2:
+        products = _CentredProducts(np.array(means, dtype=float))
+        fitting.run(complete, [products], features)
+        total = products.result if products.result is not None else np.zeros(d * d)
+        matrix = np.asarray(total).reshape(d, d) / (n - 1)
+        cov = [[float(matrix[i, j]) for j in range(d)] for i in range(d)]
     return FeatureMoments(features=tuple(features), n=n, means=tuple(means), cov=tuple(tuple(r) for r in cov))
 
 

@@ -35,8 +35,8 @@ class IterativeFit(Protocol):
         """Picklable parameters for the next round, or None when the fit is finished."""
 
     @staticmethod
-    def kernel(params: object, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Partial sums of one batch of points (a flat float vector); must not touch the fit itself."""
+    def kernel(params: object, values: np.ndarray) -> np.ndarray:
+        """Partial sums of one batch (rows x columns, as doubles) as a flat vector; must not touch the fit."""
 
     def update(self, sums: np.ndarray | None) -> None:
         """Consume the summed partials of one round (None when no point was seen)."""
@@ -55,14 +55,13 @@ def fixed_plans(spark: SparkSession) -> Iterator[None]:
 
 
 def run(points: DataFrame, fits: Sequence[IterativeFit], coords: Sequence[str] = ("pc1", "pc2")) -> None:
-    """Advance all fits until none asks for another round."""
-    x_col, y_col = coords
+    """Advance all fits until none asks for another round; kernels see the ``coords`` columns."""
     masks = [F.coalesce(f.where, F.lit(False)) if f.where is not None else F.lit(True) for f in fits]
     scan = points.select(
-        F.col(x_col).cast("double").alias("x"),
-        F.col(y_col).cast("double").alias("y"),
+        *[F.col(c).cast("double").alias(f"v{j}") for j, c in enumerate(coords)],
         *[m.alias(f"w{i}") for i, m in enumerate(masks)],
     )
+    width = len(coords)
     with fixed_plans(points.sparkSession):
         while True:
             jobs = []
@@ -72,7 +71,7 @@ def run(points: DataFrame, fits: Sequence[IterativeFit], coords: Sequence[str] =
                     jobs.append((i, fit.kernel, p))
             if not jobs:
                 return
-            sums = _round(scan, jobs)
+            sums = _round(scan, jobs, width)
             for i, _, _ in jobs:
                 fits[i].update(sums.get(i))
 
@@ -89,17 +88,16 @@ def _ship_by_value(jobs: list) -> None:
 _SHIPPED: set[str] = set()
 
 
-def _round(scan: DataFrame, jobs: list) -> dict[int, np.ndarray]:
+def _round(scan: DataFrame, jobs: list, width: int) -> dict[int, np.ndarray]:
     _ship_by_value(jobs)
 
     def partials(batches):
         acc: dict[int, np.ndarray] = {}
         for b in batches:
-            x = b["x"].to_numpy(dtype=float)
-            y = b["y"].to_numpy(dtype=float)
+            values = np.column_stack([b[f"v{j}"].to_numpy(dtype=float) for j in range(width)])
             for i, kernel, p in jobs:
                 w = b[f"w{i}"].to_numpy(dtype=bool)
-                part = kernel(p, x[w], y[w])
+                part = kernel(p, values[w])
                 acc[i] = part if i not in acc else acc[i] + part
         rows = [(i, j, float(v)) for i, vec in acc.items() for j, v in enumerate(vec)]
         yield pd.DataFrame(rows, columns=["fit", "slot", "value"]).astype({"fit": "int64", "slot": "int64"})

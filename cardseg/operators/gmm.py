@@ -147,8 +147,9 @@ class EMFit:
         )
 
     @staticmethod
-    def kernel(params, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def kernel(params, values: np.ndarray) -> np.ndarray:
         """Count, then per component: responsibility sum and its moments about the previous mean."""
+        x, y = values[:, 0], values[:, 1]
         weights, means, covs = params
         k = len(weights)
         out = np.zeros(1 + 6 * k)

@@ -116,8 +116,9 @@ class LloydFit:
         return np.array(self.centroids, dtype=float)
 
     @staticmethod
-    def kernel(centroids: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def kernel(centroids: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Per cluster: count, sum of x, sum of y of the points nearest to it (ties to the lower number)."""
+        x, y = values[:, 0], values[:, 1]
         k = len(centroids)
         out = np.zeros(3 * k)
         if len(x) == 0:

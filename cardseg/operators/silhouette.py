@@ -63,7 +63,8 @@ class StatsPass(_OnePass):
         super().__init__(np.array(centroids, dtype=float).reshape(-1, 2))
 
     @staticmethod
-    def kernel(centroids, x, y):
+    def kernel(centroids, values):
+        x, y = values[:, 0], values[:, 1]
         k = len(centroids)
         out = np.zeros(5 * k)
         if len(x) == 0:
@@ -95,7 +96,8 @@ class ScorePass(_OnePass):
     """Per cluster: point count and the sum of the points' silhouettes."""
 
     @staticmethod
-    def kernel(payload, x, y):
+    def kernel(payload, values):
+        x, y = values[:, 0], values[:, 1]
         centroids, ns, means, spread = payload
         k = len(centroids)
         out = np.zeros(2 * k)

@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardseg.plans.tables import PublishedTable
 from cardseg.session import shared_dir
-from cardseg.sources.csv import read_summaries_csv
+from cardseg.sources.csv import parse_summaries_csv, split_parsed
 
 log = logging.getLogger(__name__)
 
 
 def load_csv_extract(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read the CSV under the declared schema; publish malformed lines to quarantine; return the rest."""
-    accepted, rejected = read_summaries_csv(spark, csv_path)
-    PublishedTable(spark, f"{shared_dir(spark)}/cardseg/tables/csv_quarantine").publish(rejected)
+    """Parse the CSV under the declared schema, land it as Parquet, quarantine malformed lines.
+
+    Landing parses every column of every line exactly once; the accepted rows are
+    then read from the landed table and malformed lines are published with their
+    text to the ``csv_quarantine`` table.
+    """
+    root = f"{shared_dir(spark)}/cardseg/tables"
+    landed = spark.read.parquet(PublishedTable(spark, f"{root}/csv_landing").publish(parse_summaries_csv(spark, csv_path)))
+    accepted, rejected = split_parsed(landed)
+    PublishedTable(spark, f"{root}/csv_quarantine").publish(rejected)
     return accepted

@@ -27,19 +27,25 @@ def write_summaries_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.options(**csv_options()).csv(path)
 
 
-def read_summaries_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with the 19 columns, quarantined lines with their text)."""
+def parse_summaries_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The 19 declared columns plus ``_line``, the text of lines that did not parse.
+
+    Spark parses only the columns a query uses, so the parsed result must be
+    written with every column (as ``load_csv_extract`` does) before malformed lines
+    can be told apart.
+    """
     schema = T.StructType(CARD_SUMMARIES.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (
+    return (
         spark.read.options(**csv_options())
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("enforceSchema", "true")
         .schema(schema)
         .csv(path)
     )
-    # Spark refuses queries on raw CSV that reference only the corrupt-record column; the
-    # filters below always read the data columns as well.
-    accepted = raw.where(F.col(CORRUPT).isNull()).select(*CARD_SUMMARIES.fieldNames())
-    rejected = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), "CUST_ID")
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows with the 19 columns, quarantined lines with their text) of a landed parse."""
+    accepted = parsed.where(F.col(CORRUPT).isNull()).select(*CARD_SUMMARIES.fieldNames())
+    rejected = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
     return accepted, rejected
