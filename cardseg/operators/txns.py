@@ -48,6 +48,19 @@ def dedupe_card_txns(txns: DataFrame) -> DataFrame:
     return clean.select(*CLEAN_COLUMNS).dropDuplicates(["txn_id"])
 
 
+def clean_feed_by_posting_date(txns: DataFrame) -> DataFrame:
+    """The clean feed with ``posted_date``, laid out for a table partitioned by posting date.
+
+    Copies of a transaction share their posting time, so range-partitioning on
+    (posted_date, txn_id) puts them in one task: the de-duplication needs no second
+    shuffle, each task writes files for one or two dates only, and a busy date is
+    split across tasks by txn_id instead of landing in one.
+    """
+    clean = with_normalised_kind(txns).where(usable()).select(*CLEAN_COLUMNS)
+    dated = clean.withColumn("posted_date", posting_date())
+    return dated.repartitionByRange("posted_date", "txn_id").dropDuplicates(["posted_date", "txn_id"])
+
+
 def quarantined_txns(txns: DataFrame) -> DataFrame:
     """Rows set aside by ``dedupe_card_txns``, with the reason, repeats included."""
     norm = with_normalised_kind(txns)

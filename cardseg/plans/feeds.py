@@ -99,7 +99,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean feed partitioned by posting date and the quarantined rows; return the clean feed."""
     raw = tables.card_txns(spark, data_dir)
-    clean = txns.dedupe_card_txns(raw).withColumn("posted_date", txns.posting_date())
+    clean = txns.clean_feed_by_posting_date(raw)
     path = table(spark, "card_txns_clean").publish(clean, partition_by=["posted_date"])
     table(spark, "card_txns_quarantine").publish(txns.quarantined_txns(raw))
     return spark.read.parquet(path).select(*txns.CLEAN_COLUMNS)
