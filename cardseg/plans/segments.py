@@ -116,6 +116,15 @@ def current_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.current_summaries(card_summaries(spark, data_dir))
 
 
+def current_summaries_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the latest row per holder as a table keyed by CUST_ID (a new version each run)."""
+    from cardseg.plans.tables import PublishedTable
+    from cardseg.session import shared_dir
+
+    table = PublishedTable(spark, f"{shared_dir(spark)}/cardseg/tables/current_summaries")
+    return spark.read.parquet(table.publish(current_holders(spark, data_dir)))
+
+
 def complete_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.drop_incomplete(current_holders(spark, data_dir))
 

@@ -8,7 +8,7 @@ from cardseg.plans import feeds, segments
 from helpers import close, duck
 
 PAIRS = {
-    "current_summaries": (segments.current_holders, segments.CURRENT_SUMMARIES_SQL),
+    "current_summaries": (segments.current_summaries_table, segments.CURRENT_SUMMARIES_SQL),
     "drop_incomplete": (segments.complete_holders, segments.COMPLETE_HOLDERS_SQL),
     "row_counts": (segments.row_counts, segments.ROW_COUNTS_SQL),
     "preview": (segments.preview, segments.PREVIEW_SQL),
