@@ -62,6 +62,7 @@ def run(points: DataFrame, fits: Sequence[IterativeFit], coords: Sequence[str] =
         *[m.alias(f"w{i}") for i, m in enumerate(masks)],
     )
     width = len(coords)
+    direct = scan.rdd.getNumPartitions() <= DIRECT_PARTIALS_MAX_TASKS
     with fixed_plans(points.sparkSession):
         while True:
             jobs = []
@@ -71,7 +72,7 @@ def run(points: DataFrame, fits: Sequence[IterativeFit], coords: Sequence[str] =
                     jobs.append((i, fit.kernel, p))
             if not jobs:
                 return
-            sums = _round(scan, jobs, width)
+            sums = _round(scan, jobs, width, direct)
             for i, _, _ in jobs:
                 fits[i].update(sums.get(i))
 
@@ -88,7 +89,12 @@ def _ship_by_value(jobs: list) -> None:
 _SHIPPED: set[str] = set()
 
 
-def _round(scan: DataFrame, jobs: list, width: int) -> dict[int, np.ndarray]:
+# Up to this many tasks, each task's partial sums go straight to the driver (one stage,
+# like a tree aggregate of depth one); beyond it they are summed by a shuffle first.
+DIRECT_PARTIALS_MAX_TASKS = 512
+
+
+def _round(scan: DataFrame, jobs: list, width: int, direct: bool) -> dict[int, np.ndarray]:
     _ship_by_value(jobs)
 
     def partials(batches):
@@ -102,15 +108,13 @@ def _round(scan: DataFrame, jobs: list, width: int) -> dict[int, np.ndarray]:
         rows = [(i, j, float(v)) for i, vec in acc.items() for j, v in enumerate(vec)]
         yield pd.DataFrame(rows, columns=["fit", "slot", "value"]).astype({"fit": "int64", "slot": "int64"})
 
-    summed = (
-        scan.mapInPandas(partials, "fit BIGINT, slot BIGINT, value DOUBLE")
-        .groupBy("fit", "slot")
-        .agg(F.sum("value").alias("value"))
-        .collect()
-    )
+    parts = scan.mapInPandas(partials, "fit BIGINT, slot BIGINT, value DOUBLE")
+    if not direct:
+        parts = parts.groupBy("fit", "slot").agg(F.sum("value").alias("value"))
     out: dict[int, dict[int, float]] = {}
-    for r in summed:
-        out.setdefault(r["fit"], {})[r["slot"]] = r["value"]
+    for r in parts.collect():
+        slots = out.setdefault(r["fit"], {})
+        slots[r["slot"]] = slots.get(r["slot"], 0.0) + r["value"]
     return {i: np.array([v for _, v in sorted(slots.items())]) for i, slots in out.items()}
 
 
