@@ -96,29 +96,6 @@ def log_terms_np(weights, means, covs, x: np.ndarray, y: np.ndarray) -> np.ndarr
     return out
 
 
-def staged_posteriors(
-    model: GaussianMixture, x: str, y: str, prefix: str, where: Column | None = None
-) -> list[list[Column]]:
-    """Projection stages giving ``<prefix>post<i>``: log terms, their log-sum-exp, then posteriors."""
-    terms = model.log_terms(F.col(x), F.col(y))
-    names = [f"{prefix}lt{i}" for i in range(len(terms))]
-    first = [t.alias(n) for t, n in zip(terms, names)]
-    refs = [F.col(n) for n in names]
-    if len(refs) == 1:
-        lse = refs[0]
-    else:
-        top = F.greatest(*refs)
-        total = None
-        for r in refs:
-            e = F.exp(r - top)
-            total = e if total is None else total + e
-        lse = top + F.log(total)
-    second = [lse.alias(f"{prefix}lse")]
-    post = [F.exp(r - F.col(f"{prefix}lse")) for r in refs]
-    if where is not None:
-        post = [F.when(where, p) for p in post]
-    return [first, second, [p.alias(f"{prefix}post{i}") for i, p in enumerate(post)]]
-
 
 def initial(starts: Sequence[tuple[float, ...]]) -> GaussianMixture:
     k = len(starts)

@@ -69,24 +69,6 @@ def nearest(distances: Sequence[Column]) -> tuple[Column, Column]:
     return idx, best
 
 
-def staged_nearest(
-    model: KMeansModel, coords: Sequence[str], prefix: str, where: Column | None = None
-) -> list[list[Column]]:
-    """Projection stages giving ``<prefix>cluster`` (nearest centroid) and ``<prefix>dist``.
-
-    Distances, then their minimum, then the index are separate projections, so each
-    distance is computed once per point.
-    """
-    dists = model.sq_distances([F.col(c) for c in coords])
-    names = [f"{prefix}d{c}" for c in range(len(dists))]
-    first = [d.alias(n) for d, n in zip(dists, names)]
-    best = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
-    second = [best.alias(f"{prefix}dist")]
-    idx = F.coalesce(*[F.when(F.col(n) == F.col(f"{prefix}dist"), F.lit(i)) for i, n in enumerate(names)], F.lit(0))
-    if where is not None:
-        idx = F.when(where, idx)
-    return [first, second, [idx.alias(f"{prefix}cluster")]]
-
 
 def start_points(
     points: DataFrame, k: int, seed: int, coords: Sequence[str], key: str = KEY, where: Column | None = None
@@ -184,10 +166,6 @@ def centroid_table(spark, model: KMeansModel, sizes: Sequence[int]) -> DataFrame
     return spark.createDataFrame(rows, "cluster INT, pc1 DOUBLE, pc2 DOUBLE, size BIGINT")
 
 
-def size_aggregates(model: KMeansModel, coords: Sequence[str], prefix: str) -> list[Column]:
-    cluster, _ = model.assign([F.col(c) for c in coords])
-    return [F.count_if(cluster == c).alias(f"{prefix}{c}") for c in range(model.k)]
-
 
 def cost(points: DataFrame, model: KMeansModel, coords: Sequence[str] = ("pc1", "pc2")) -> DataFrame:
     """Point count and the sum of squared distances to the nearest centroid."""

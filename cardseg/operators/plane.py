@@ -29,6 +29,13 @@ class Plane:
     scaler: Scaler
     components: Components
     points: DataFrame
+    latest: DataFrame | None = None
+
+    def row_counts(self) -> DataFrame:
+        """Rows before and after cleaning, from the materialised per-holder state (no rescan)."""
+        if self.latest is None:
+            raise ValueError("the plane was built without its per-holder state")
+        return summaries.counts_from_latest(self.latest)
 
 
 def project(df: DataFrame, scaler: Scaler, components: Components, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,28 +56,21 @@ def build_plane(
     features: Sequence[str] = FEATURES,
     persist: bool = True,
 ) -> Plane:
-    """Clean the extract, fit scaler and components, and materialise the points."""
-    current = summaries.current_summaries(raw)
-    complete = summaries.complete_rows(current, features)
+    """Clean the extract, fit scaler and components, and materialise the points.
+
+    The per-holder state (latest row, whether it is unambiguous, delivery count) is
+    materialised once; current and complete rows, the row counts and the projection
+    all read that copy instead of re-running the de-duplication shuffle.
+    """
+    latest = summaries.latest_per_key(raw, KEY, summaries.TS)
     if persist:
-        complete = materialize(complete)
+        latest = materialize(latest)
+    current = summaries.expand_latest(latest, raw.columns, [KEY])
+    complete = summaries.complete_rows(current, features)
     moments, scaler, components = fit_plane(complete, features)
     points = project(complete, scaler, components, keep)
     if persist:
         points = materialize(points)
-    return Plane(complete, moments, scaler, components, points)
-
-
-def points_only(plane: Plane, where=None) -> DataFrame:
-    pts = plane.points
-    return pts if where is None else pts.where(where)
-
-
-def complete_count(plane: Plane) -> int:
-    return plane.moments.n
+    return Plane(complete, moments, scaler, components, points, latest)
 
 
-def holder_means(points: DataFrame, label, k: int, value: str = "PURCHASES") -> dict[int, float | None]:
-    """Mean of ``value`` per label in 0..k-1 (None for an empty label), one aggregate."""
-    row = points.agg(*[F.avg(F.when(label == c, F.col(value))).alias(f"m{c}") for c in range(k)]).first()
-    return {c: row[f"m{c}"] for c in range(k)}

@@ -68,7 +68,3 @@ class SegmentModel:
         staged = complete.select(KEY, *keep, pcs[0].alias("pc1"), pcs[1].alias("pc2"))
         segment, dist = kmeans.KMeansModel(self.centroids).assign([F.col("pc1"), F.col("pc2")])
         return staged.select(KEY, segment.cast("int").alias("segment"), "pc1", "pc2", dist.alias("sq_distance"), *keep)
-
-
-def default_features() -> tuple[str, ...]:
-    return FEATURES

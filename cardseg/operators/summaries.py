@@ -68,8 +68,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], ts: str) -> DataFram
     )
 
 
-def _expand(latest: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    return latest.select(*[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in columns])
+def expand_latest(latest: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Current rows (unambiguous latest deliveries) from ``latest_per_key`` output, in input column order."""
+    unique = latest.where(F.col("unique"))
+    return unique.select(*[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in columns])
 
 
 def current_summaries(raw: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
@@ -79,8 +81,7 @@ def current_summaries(raw: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame
     distinct rows is left out, since no delivery says which is right. All input
     columns are returned unchanged.
     """
-    latest = latest_per_key(raw, key, ts).where(F.col("unique"))
-    return _expand(latest, raw.columns, [key])
+    return expand_latest(latest_per_key(raw, key, ts), raw.columns, [key])
 
 
 def is_complete(features: Sequence[str] = FEATURES) -> F.Column:
@@ -107,7 +108,11 @@ def row_counts(raw: DataFrame, key: str = KEY, ts: str = TS, features: Sequence[
     holders with an unambiguous latest row and complete those whose latest row
     has every feature.
     """
-    latest = latest_per_key(raw, key, ts)
+    return counts_from_latest(latest_per_key(raw, key, ts), features)
+
+
+def counts_from_latest(latest: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """total, holders, current, complete and dropped from ``latest_per_key`` output."""
     complete = F.col("unique") & ~any_missing([f"row.{f}" for f in features])
     return latest.agg(
         F.sum("rows").cast("bigint").alias("total"),

@@ -116,9 +116,6 @@ def txn_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("txn_id", "accepted", "reason")
 
 
-def reason_counts(checked: DataFrame) -> DataFrame:
-    return checked.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-
 
 def holder_txn_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month totals per holder, published as a table keyed by cust_id."""

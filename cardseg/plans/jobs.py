@@ -39,10 +39,11 @@ def _table(spark: SparkSession, name: str) -> PublishedTable:
 def segment_holders_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment every complete holder with k-means and publish the segment table and the model."""
     raw = tables.card_summaries(spark, data_dir)
-    counts = summaries.row_counts(raw).first()
+    plane = build_plane(raw, keep=segments.REPORT_COLUMNS)
+    counts = plane.row_counts().first()
     log.info("extract rows: total %s, current %s, complete %s", counts["total"], counts["current"], counts["complete"])
     _table(spark, "segment_runs").publish(spark.createDataFrame([counts.asDict()]))
-    seg = segments.segment_plane(build_plane(raw, keep=segments.REPORT_COLUMNS))
+    seg = segments.segment_plane(plane)
     model = SegmentModel.from_fit(seg.plane.scaler, seg.plane.components, seg.model, seg.mapping)
     _table(spark, "segment_model").publish(model.to_frame(spark))
     out = seg.plane.points.select(

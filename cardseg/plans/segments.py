@@ -717,3 +717,49 @@ def sparkml_gmm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     plane = build_plane(card_summaries(spark, data_dir), keep=())
     return sparkml.gmm_segments(plane.points)
+
+
+# ---------------------------------------------------------------- what separates the segments
+
+
+def segment_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and feature: how far the segment mean sits from the population, in standard deviations.
+
+    ``z = (segment mean - population mean) / population std`` (null for a constant
+    feature); ``rank`` orders a segment's features by |z|, largest first. One grouped
+    aggregate over the complete holders; the population moments are the scaler's.
+    """
+    from pyspark.sql import Window
+
+    from cardseg.operators.plane import project
+
+    seg = segment_holders(spark, data_dir)
+    plane = seg.plane
+    rows = project(plane.complete, plane.scaler, plane.components, FEATURES)
+    per = rows.groupBy(seg.segment().cast("int").alias("segment")).agg(
+        F.count(F.lit(1)).alias("holders"), *[F.avg(F.col(f).cast("double")).alias(f"a{i}") for i, f in enumerate(FEATURES)]
+    )
+
+    def z(i: int) -> Column:
+        mean, std = plane.moments.means[i], plane.scaler.stds[i]
+        if mean is None or not std:
+            return F.lit(None).cast("double")
+        return (F.col(f"a{i}") - F.lit(mean)) / F.lit(std)
+
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("feature"),
+                F.col(f"a{i}").alias("segment_mean"),
+                F.lit(plane.moments.means[i]).cast("double").alias("population_mean"),
+                z(i).alias("z"),
+            )
+            for i, f in enumerate(FEATURES)
+        ]
+    )
+    long = per.select("segment", "holders", F.inline(entries))
+    # k segments x 17 features after the aggregate: each window partition holds 17 rows.
+    order = Window.partitionBy("segment").orderBy(F.abs(F.col("z")).desc_nulls_last(), F.col("feature"))
+    return long.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "segment", "feature", "holders", "segment_mean", "population_mean", "z", "rank"
+    )

@@ -106,3 +106,20 @@ def test_kmeans_holdout(spark, sf001, reference):
     }
     got = jobs.kmeans_holdout(spark, sf001).first()
     assert {k: got[k] for k in want} == want
+
+
+def test_segment_feature_importance(spark, sf001, reference):
+    _, labels, _ = ref.lloyd(reference["pts"], reference["keys"], 3, 0)
+    x = reference["x"]
+    seg = ref.renumber(labels, x[:, ref.feature_index("PURCHASES")], 3)
+    mean, std = x.mean(axis=0), x.std(axis=0, ddof=1)
+    rows = segments.segment_feature_importance(spark, sf001).collect()
+    assert len(rows) == 3 * 17
+    for r in rows:
+        i = ref.feature_index(r["feature"])
+        want = (x[seg == r["segment"], i].mean() - mean[i]) / std[i]
+        assert r["z"] == pytest.approx(want, rel=1e-9, abs=1e-12)
+        assert r["holders"] == int((seg == r["segment"]).sum())
+    for s in range(3):
+        ranked = sorted((r for r in rows if r["segment"] == s), key=lambda r: r["rank"])
+        assert [abs(r["z"]) for r in ranked] == sorted((abs(r["z"]) for r in ranked), reverse=True)
