@@ -41,6 +41,14 @@ class PublishedTable:
         row = log.agg(F.max(F.struct("version", "path")).alias("v")).first()["v"]
         return None if row is None else (row["version"], row["path"])
 
+    def latest_before(self, version: str) -> tuple[str, str] | None:
+        """The newest logged version older than ``version``."""
+        log = self._log()
+        if log is None:
+            return None
+        row = log.where(F.col("version") < version).agg(F.max(F.struct("version", "path")).alias("v")).first()["v"]
+        return None if row is None else (row["version"], row["path"])
+
     def has_version(self, version: str) -> bool:
         log = self._log()
         return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
