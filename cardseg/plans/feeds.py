@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardseg import KEY
 from cardseg.operators import derive, merchants as merchant_ops, statements as stmt_ops, summaries, txns
+from cardseg.plans import segments
 from cardseg.plans.segments import segment_holders
 from cardseg.plans.tables import PublishedTable
 from cardseg.session import shared_dir
@@ -52,6 +53,7 @@ SELECT CAST(date_trunc('month', posted_ts) AS DATE) AS month, count(*) AS txns,
 FROM ({DEDUPE_CARD_TXNS_SQL}) t GROUP BY 1
 """
 
+# Exact distinct holders per month; the query may differ by its approximation error.
 APPROX_DISTINCT_ACTIVE_HOLDERS_SQL = f"""
 SELECT CAST(date_trunc('month', txn_ts) AS DATE) AS month, count(DISTINCT cust_id) AS active_holders
 FROM ({DEDUPE_CARD_TXNS_SQL}) t GROUP BY 1
@@ -87,6 +89,52 @@ SELECT cust_id, count(*) AS cycles,
 FROM e GROUP BY cust_id
 """
 
+SUMMARY_TXN_RECONCILIATION_SQL = f"""
+WITH e AS (SELECT CUST_ID, PURCHASES FROM ({segments.CURRENT_SUMMARIES_SQL}) c),
+f AS ({HOLDER_TXN_ROLLUP_SQL})
+SELECT coalesce(e.CUST_ID, f.cust_id) AS CUST_ID, e.PURCHASES AS extract_purchases, f.purchases AS feed_purchases,
+  f.purchases - e.PURCHASES AS diff,
+  CASE WHEN f.cust_id IS NULL THEN 'extract_only' WHEN e.CUST_ID IS NULL THEN 'feed_only'
+       WHEN abs(f.purchases - e.PURCHASES) <= 0.01 THEN 'match' ELSE 'mismatch' END AS status
+FROM e FULL OUTER JOIN f ON e.CUST_ID = f.cust_id
+"""
+
+CARD_ACCOUNTS_FIXTURE_SQL = """
+WITH txn AS (
+  SELECT o_custkey AS cust, year(o_orderdate) AS yr, CAST(round(o_totalprice * 100) AS BIGINT) AS cents,
+         o_orderstatus AS status,
+         CASE WHEN o_orderpriority = '1-URGENT' THEN 'cash'
+              WHEN o_orderpriority IN ('2-HIGH', '3-MEDIUM') THEN 'oneoff' ELSE 'inst' END AS kind
+  FROM orders
+), roll AS (
+  SELECT cust, max(yr) - min(yr) + 1 AS span, count(*) AS n,
+         sum(CASE WHEN status = 'O' THEN cents ELSE 0 END) AS open_c,
+         sum(CASE WHEN status = 'F' THEN cents ELSE 0 END) AS paid_c,
+         min(CASE WHEN status = 'F' THEN cents END) AS min_paid_c,
+         count(CASE WHEN status = 'F' THEN 1 END) AS n_paid,
+         sum(CASE WHEN kind = 'oneoff' THEN cents ELSE 0 END) AS oneoff_c,
+         sum(CASE WHEN kind = 'inst' THEN cents ELSE 0 END) AS inst_c,
+         sum(CASE WHEN kind = 'cash' THEN cents ELSE 0 END) AS cash_c,
+         count(CASE WHEN kind = 'cash' THEN 1 END) AS n_cash,
+         count(DISTINCT yr) AS y_any,
+         count(DISTINCT CASE WHEN kind <> 'cash' THEN yr END) AS y_buy,
+         count(DISTINCT CASE WHEN kind = 'oneoff' THEN yr END) AS y_oneoff,
+         count(DISTINCT CASE WHEN kind = 'inst' THEN yr END) AS y_inst,
+         count(DISTINCT CASE WHEN kind = 'cash' THEN yr END) AS y_cash
+  FROM txn GROUP BY cust
+)
+SELECT c_name AS CUST_ID, CAST(open_c AS DOUBLE) / 100 AS BALANCE, CAST(y_any AS DOUBLE) / span AS BALANCE_FREQUENCY,
+       CAST(oneoff_c + inst_c AS DOUBLE) / 100 AS PURCHASES, CAST(oneoff_c AS DOUBLE) / 100 AS ONEOFF_PURCHASES,
+       CAST(inst_c AS DOUBLE) / 100 AS INSTALLMENTS_PURCHASES, CAST(cash_c AS DOUBLE) / 100 AS CASH_ADVANCE,
+       CAST(y_buy AS DOUBLE) / span AS PURCHASES_FREQUENCY, CAST(y_oneoff AS DOUBLE) / span AS ONEOFF_PURCHASES_FREQUENCY,
+       CAST(y_inst AS DOUBLE) / span AS PURCHASES_INSTALLMENTS_FREQUENCY, CAST(y_cash AS DOUBLE) / span AS CASH_ADVANCE_FREQUENCY,
+       CAST(n_cash AS INT) AS CASH_ADVANCE_TRX, CAST(n - n_cash AS INT) AS PURCHASES_TRX,
+       round((c_acctbal + 1000) * 100) * 5 AS CREDIT_LIMIT, CAST(paid_c AS DOUBLE) / 100 AS PAYMENTS,
+       CAST(min_paid_c AS DOUBLE) / 100 AS MINIMUM_PAYMENTS, CAST(n_paid AS DOUBLE) / n AS PRC_FULL_PAYMENT,
+       CAST(span AS INT) AS TENURE
+FROM customer LEFT JOIN roll ON c_custkey = cust
+"""
+
 
 def table(spark: SparkSession, name: str) -> PublishedTable:
     return PublishedTable(spark, f"{shared_dir(spark)}/cardseg/tables/{name}")

@@ -15,6 +15,14 @@ from cardseg.sources import tables
 from cardseg.streaming import summaries as summary_stream
 from cardseg.streaming import txns as txn_stream
 
+# Reference SQL (DuckDB, time zone UTC): the daily spend table once the whole feed has streamed.
+STREAM_DAILY_SPEND_SQL = """
+SELECT cust_id, CAST(txn_ts AS DATE) AS day, sum(amount) AS spend, count(*) AS txns
+FROM (SELECT DISTINCT txn_id, cust_id, txn_ts, amount FROM card_txns
+      WHERE lower(trim(kind)) IN ('purchase', 'installment_purchase') AND amount IS NOT NULL)
+GROUP BY ALL
+"""
+
 
 def _scored(spark: SparkSession, data_dir: str) -> summary_stream.SummaryScorer:
     model = load_model(fit_saved_model(spark, tables.card_summaries(spark, data_dir), MODEL_CUTOFF))

@@ -5,7 +5,7 @@ import math
 import duckdb
 
 
-def duck(data_dir: str, tables=("card_summaries", "card_txns", "statements", "merchants")):
+def duck(data_dir: str, tables=("card_summaries", "card_txns", "statements", "merchants", "customer", "orders")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from cardseg.plans import feeds, segments
+from cardseg.plans import feeds, segments, streams
 from helpers import close, duck
 
 PAIRS = {
@@ -25,6 +25,9 @@ PAIRS = {
     "txn_validation": (feeds.txn_validation, feeds.TXN_VALIDATION_SQL),
     "current_statements": (feeds.current_statements, feeds.CURRENT_STATEMENTS_SQL),
     "holder_statement_rollup": (feeds.holder_statement_rollup, feeds.HOLDER_STATEMENT_ROLLUP_SQL),
+    "summary_txn_reconciliation": (feeds.summary_txn_reconciliation, feeds.SUMMARY_TXN_RECONCILIATION_SQL),
+    "card_accounts_fixture": (feeds.card_accounts_fixture, feeds.CARD_ACCOUNTS_FIXTURE_SQL),
+    "stream_daily_spend": (streams.stream_daily_spend, streams.STREAM_DAILY_SPEND_SQL),
 }
 
 APPROXIMATE = {"approx_distinct_active_holders": 0.02}
