@@ -1,4 +1,4 @@
-"""Segmenting with Spark ML's own seeded estimators, as the original analysis ran them.
+"""Segmenting with Spark ML's own seeded KMeans and GaussianMixture estimators.
 
 Results depend on partitioning (the seeded initialisation and ``randomSplit``
 sample per partition), so the deterministic fits in ``kmeans`` and ``gmm`` back the
