@@ -1,6 +1,6 @@
 """Command line: run a job on a data folder.
 
-    spark-submit --py-files cardseg.zip -m cardseg segment-holders /data/extract
+    spark-submit --py-files cardseg.zip cardseg/__main__.py segment-holders /data/extract
     python -m cardseg segment-holders /data/extract --show 20
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings
