@@ -141,8 +141,13 @@ def late_txn_report(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_holders(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct holders per month of use, from mergeable HyperLogLog++ sketches."""
+def approx_active_holders(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct holders per month of use, from mergeable HyperLogLog++ sketches.
+
+    ``rsd`` 0.01 gives 2^14 registers (standard error about 0.86%), so a month's count
+    is within 2% far more often than 95% of the time, and the sketch stays small
+    enough to combine map-side cheaply.
+    """
     return clean.groupBy(utc_month("txn_ts").alias("month")).agg(
         F.approx_count_distinct("cust_id", rsd).cast("bigint").alias("active_holders")
     )
