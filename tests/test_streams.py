@@ -70,3 +70,28 @@ def test_daily_spend_stream_counts_each_txn_once(spark, sf001):
     )
     want = {(r["cust_id"], r["day"]): (round(r["spend"], 6), r["txns"]) for r in want_df.collect()}
     assert got == want
+
+
+def test_weekly_stream_emits_closed_weeks_and_drops_too_late_rows(spark):
+    # Made-up feed rows for the test: two weeks of use, then a row far past the lateness limit.
+    from cardseg.sources.schemas import CARD_TXNS
+
+    utc = dt.timezone.utc
+    rows = [
+        (1, "H1", dt.datetime(2026, 7, 6, 10, tzinfo=utc), dt.datetime(2026, 7, 6, 11, tzinfo=utc), "purchase", 10.0, 5, None, "x"),
+        (1, "H1", dt.datetime(2026, 7, 6, 10, tzinfo=utc), dt.datetime(2026, 7, 6, 11, tzinfo=utc), "purchase", 10.0, 5, None, "x"),
+        (2, "H1", dt.datetime(2026, 7, 8, 10, tzinfo=utc), dt.datetime(2026, 7, 8, 11, tzinfo=utc), " Purchase", 5.0, 5, None, "x"),
+        (3, "H1", dt.datetime(2026, 7, 14, 9, tzinfo=utc), dt.datetime(2026, 7, 14, 9, tzinfo=utc), "payment", 99.0, None, None, "x"),
+        (4, "H2", dt.datetime(2026, 8, 20, 9, tzinfo=utc), dt.datetime(2026, 8, 20, 9, tzinfo=utc), "purchase", 7.0, 5, None, "x"),
+    ]
+    late = [(5, "H1", dt.datetime(2026, 7, 7, 9, tzinfo=utc), dt.datetime(2026, 8, 21, 9, tzinfo=utc), "purchase", 1000.0, 5, None, "x")]
+    run = tempfile.mkdtemp(prefix="weekly-stream-")
+    spark.createDataFrame(rows, CARD_TXNS).coalesce(1).write.parquet(f"{run}/source/part1")
+    txn_stream.weekly_spend_stream(spark, f"{run}/source/*", f"{run}/out", f"{run}/ck")
+    spark.createDataFrame(late, CARD_TXNS).coalesce(1).write.parquet(f"{run}/source/part2")
+    out = txn_stream.weekly_spend_stream(spark, f"{run}/source/*", f"{run}/out", f"{run}/ck")
+    got = {(r["cust_id"], r["week_start"].date()): (r["spend"], r["txns"]) for r in spark.read.parquet(out).collect()}
+    # The week of 6 July closed once use time passed 3 August; the row used on 7 July and
+    # posted on 21 August is beyond the 14-day limit and is dropped. The week of 17 August
+    # has not closed yet, so it is not emitted.
+    assert got == {("H1", dt.date(2026, 7, 6)): (15.0, 2)}
