@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cardseg import FEATURES, KEY
 from cardseg.operators import summaries
@@ -44,6 +45,14 @@ def project(df: DataFrame, scaler: Scaler, components: Components, keep: Sequenc
     return df.select(KEY, *[p.alias(f"pc{i + 1}") for i, p in enumerate(pcs)], *keep)
 
 
+def require_numeric(df: DataFrame, features: Sequence[str]) -> None:
+    """Refuse feature columns that are missing or not numeric (say, a CSV column read as text)."""
+    types = dict(df.dtypes)
+    bad = [f for f in features if f not in types or not isinstance(df.schema[f].dataType, NumericType)]
+    if bad:
+        raise ValueError(f"feature columns must be numeric: {', '.join(bad)}")
+
+
 def fit_plane(complete: DataFrame, features: Sequence[str] = FEATURES) -> tuple[FeatureMoments, Scaler, Components]:
     moments = feature_moments(complete, features)
     scaler = Scaler.from_moments(moments)
@@ -62,6 +71,7 @@ def build_plane(
     materialised once; current and complete rows, the row counts and the projection
     all read that copy instead of re-running the de-duplication shuffle.
     """
+    require_numeric(raw, features)
     latest = summaries.latest_per_key(raw, KEY, summaries.TS)
     if persist:
         latest = materialize(latest)

@@ -490,8 +490,12 @@ class Holdout:
     counts: dict[str, int]
 
 
-def holdout(models: Models, which: str) -> Holdout:
-    """Cross-tabulate (split, refit cluster, full-data segment), align on train, count on test."""
+def holdout(models: Models, which: str, align: bool = True) -> Holdout:
+    """Cross-tabulate (split, refit cluster, full-data segment), align on train, count on test.
+
+    ``align=False`` compares raw refit numbers with segment numbers instead, as a
+    comparison that assumes two independent fits number their clusters alike.
+    """
     if which == "kmeans":
         seg, refit = models.hard, models.hard_refit
         refit_label, k_full = refit.assign(_xy())[0], seg.model.k
@@ -501,7 +505,7 @@ def holdout(models: Models, which: str) -> Holdout:
     split = F.when(evaluate.is_train(KEY), "train").otherwise("test")
     cells = evaluate.crosstab(seg.plane.points, [split, refit_label, seg.segment()])
     overlap = evaluate.train_overlap(cells, refit.k, k_full)
-    mapping = evaluate.best_matching(overlap)
+    mapping = evaluate.best_matching(overlap) if align else list(range(refit.k))
     return Holdout(cells, mapping, overlap, evaluate.confusion_counts(cells, mapping))
 
 

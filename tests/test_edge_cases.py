@@ -173,3 +173,22 @@ def test_name_key():
     # Made-up merchant names for the test.
     assert normalise_name("  CAFÉ   Grand\tHotel ") == normalise_name("Café Grand Hotel")
     assert normalise_name("STRASSE") == normalise_name("straße")
+
+
+def test_text_feature_is_refused(spark):
+    from cardseg.operators.plane import build_plane
+
+    # Made-up extract row with a feature delivered as text.
+    row = summary_row("A", dt.datetime(2027, 1, 2, tzinfo=UTC))
+    df = spark.createDataFrame([row], CARD_SUMMARIES).withColumn("BALANCE", F.col("BALANCE").cast("string"))
+    with pytest.raises(ValueError, match="BALANCE"):
+        build_plane(df, persist=False)
+
+
+def test_unaligned_holdout_compares_raw_numbers():
+    cells = {("train", 0, 1): 5, ("train", 1, 0): 5, ("test", 0, 1): 3, ("test", 1, 0): 2}
+    overlap = evaluate.train_overlap(cells, 2, 2)
+    aligned = evaluate.confusion_counts(cells, evaluate.best_matching(overlap))
+    raw = evaluate.confusion_counts(cells, [0, 1])
+    assert aligned == {"tp": 3, "tn": 2, "fp": 0, "fn": 0}
+    assert raw == {"tp": 0, "tn": 0, "fp": 2, "fn": 3}
