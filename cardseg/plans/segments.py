@@ -13,14 +13,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardseg import FEATURES, KEY
-from cardseg.operators import evaluate, fitting, gmm, kmeans, silhouette, summaries
+from cardseg.operators import evaluate, fitting, gmm, kmeans, silhouette, sparkml, summaries
 from cardseg.operators.features import assemble_features, feature_correlation, scale_features, scaler_stats
-from cardseg.operators.plane import Plane, build_plane
+from cardseg.operators.plane import Plane, build_plane, project
 from cardseg.operators.quantiles import approx_cut_points, approx_quantiles, exact_quantiles
+from cardseg.plans.tables import PublishedTable
+from cardseg.session import shared_dir
 from cardseg.sources.tables import card_summaries
 
 SWEEP_KS = tuple(range(2, 10))
@@ -101,6 +103,7 @@ SELECT CUST_ID, extract_ts, reason IS NULL AS accepted, reason FROM (
     WHEN {" OR ".join(f"{c} < 0 OR {c} > 1" for c in summaries.SHARES)} THEN 'bad_share'
   END AS reason FROM card_summaries)
 """
+
 COORDS = ("pc1", "pc2")
 REPORT_COLUMNS = ("PURCHASES", "CREDIT_LIMIT", "BALANCE", "extract_ts")
 
@@ -118,9 +121,6 @@ def current_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_summaries_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the latest row per holder as a table keyed by CUST_ID (a new version each run)."""
-    from cardseg.plans.tables import PublishedTable
-    from cardseg.session import shared_dir
-
     table = PublishedTable(spark, f"{shared_dir(spark)}/cardseg/tables/current_summaries")
     return spark.read.parquet(table.publish(current_holders(spark, data_dir)))
 
@@ -382,8 +382,6 @@ def farthest_holders(spark: SparkSession, data_dir: str, n: int = 100) -> DataFr
 
 def top_n_ranked(df: DataFrame, n: int, order: list[Column], columns: list[str]) -> DataFrame:
     """Distributed top-n (each task keeps its own n best), then rank 1..n over those n rows."""
-    from pyspark.sql import Window
-
     first = df.orderBy(*order).limit(n)
     return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(*columns)
 
@@ -575,8 +573,6 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_spending(labelled: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
     per = labelled.groupBy("segment").agg(
         F.count(F.lit(1)).alias("holders"),
         F.avg("PURCHASES").alias("avg_purchases"),
@@ -643,8 +639,6 @@ def segment_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segment_holders(spark, data_dir)
     complete = seg.plane.complete
-    from cardseg.operators.plane import project
-
     pts = project(complete, seg.plane.scaler, seg.plane.components, FEATURES)
     n = seg.plane.moments.n
     q = exact_quantiles(pts, FEATURES, (1 / 3, 2 / 3), counts={f: n for f in FEATURES})
@@ -710,15 +704,11 @@ def segment_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparkml_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardseg.operators import sparkml
-
     plane = build_plane(card_summaries(spark, data_dir), keep=())
     return sparkml.kmeans_segments(plane.points)
 
 
 def sparkml_gmm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardseg.operators import sparkml
-
     plane = build_plane(card_summaries(spark, data_dir), keep=())
     return sparkml.gmm_segments(plane.points)
 
@@ -733,10 +723,6 @@ def segment_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     feature); ``rank`` orders a segment's features by |z|, largest first. One grouped
     aggregate over the complete holders; the population moments are the scaler's.
     """
-    from pyspark.sql import Window
-
-    from cardseg.operators.plane import project
-
     seg = segment_holders(spark, data_dir)
     plane = seg.plane
     rows = project(plane.complete, plane.scaler, plane.components, FEATURES)
