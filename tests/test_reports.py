@@ -243,3 +243,66 @@ def test_sparkml_segment_laws(spark, sf001):
     for r in segments.sparkml_gmm_segments(spark, sf001).collect()[:500]:
         probs = [r["p0"], r["p1"], r["p2"]]
         assert sum(probs) == pytest.approx(1.0, abs=1e-9) and probs.index(max(probs)) == r["component"]
+
+
+def _holdout_counts(seg, refit_labels, mapping, train):
+    label = (seg != 0)[~train]
+    pred = (np.array(mapping)[refit_labels] != 0)[~train]
+    return {
+        "tp": int((label & pred).sum()),
+        "tn": int((~label & ~pred).sum()),
+        "fp": int((~label & pred).sum()),
+        "fn": int((label & ~pred).sum()),
+    }
+
+
+def test_kmeans_holdout_pieces(spark, sf001, base):
+    pts, keys, seg = base["pts"], base["keys"], base["seg"]
+    train = ref.train_mask(keys)
+    cents, _, _ = ref.lloyd(pts[train], [k for k, t in zip(keys, train) if t], 3, 0)
+    refit = (((pts[:, None, :] - cents[None]) ** 2).sum(axis=2)).argmin(axis=1)
+    overlap = [[int(((refit == c) & (seg == s) & train).sum()) for s in range(3)] for c in range(3)]
+    mapping = ref.best_map(overlap)
+    aligned = {r["refit_cluster"]: (r["segment"], r["overlap"]) for r in segments.align_labels(spark, sf001).collect()}
+    assert aligned == {c: (mapping[c], overlap[c][mapping[c]]) for c in range(3)}
+    counts = _holdout_counts(seg, refit, mapping, train)
+    assert segments.confusion_matrix(spark, sf001).first().asDict() == counts
+    m = segments.classification_metrics(spark, sf001).first()
+    n = sum(counts.values())
+    assert m["accuracy"] == round((counts["tp"] + counts["tn"]) / n, 3)
+    classes = {r["CUST_ID"]: (r["segment"], r["class"]) for r in segments.binarize_label(spark, sf001).collect()}
+    assert all(c == (0 if s == 0 else 1) for s, c in classes.values())
+
+
+def test_gmm_holdout(spark, sf001, base):
+    pts, keys = base["pts"], base["keys"]
+    w, m, c = ref.gmm_em(pts, keys)
+    full = ref.renumber(ref.posteriors(pts, w, m, c).argmax(axis=1), col(base, "PURCHASES"), 3)
+    train = ref.train_mask(keys)
+    tw, tm, tc = ref.gmm_em(pts[train], [k for k, t in zip(keys, train) if t])
+    refit = ref.posteriors(pts, tw, tm, tc).argmax(axis=1)
+    overlap = [[int(((refit == a) & (full == s) & train).sum()) for s in range(3)] for a in range(3)]
+    want = _holdout_counts(full, refit, ref.best_map(overlap), train)
+    got = segments.gmm_holdout(spark, sf001).first()
+    assert {k: got[k] for k in want} == want
+    ranked = {(r["metric"], r["model"]): r["rank"] for r in segments.compare_models(spark, sf001).collect()}
+    assert len(ranked) == 8 and set(ranked.values()) <= {1, 2}
+
+
+def test_scaled_features_have_unit_deviation(spark, sf001):
+    from pyspark.sql import functions as F
+
+    stds = segments.scaled_features(spark, sf001).groupBy("position").agg(F.stddev_samp("scaled").alias("s")).collect()
+    assert len(stds) == 17
+    assert all(r["s"] == pytest.approx(1.0, abs=1e-9) or r["s"] == 0.0 for r in stds)
+
+
+def test_choose_segment_count_flags(spark, sf001):
+    rows = jobs.choose_segment_count(spark, sf001).collect()
+    assert sorted(r["k"] for r in rows) == list(range(2, 10))
+    assert sum(r["best_by_silhouette"] for r in rows) == 1 and sum(r["best_by_elbow"] for r in rows) == 1
+    by_k = {r["k"]: r for r in rows}
+    best = max((r for r in rows if r["silhouette"] is not None), key=lambda r: (r["silhouette"], -r["k"]))
+    assert best["best_by_silhouette"]
+    d2 = {k: by_k[k - 1]["cost"] - 2 * by_k[k]["cost"] + by_k[k + 1]["cost"] for k in range(3, 9)}
+    assert by_k[max(d2, key=lambda k: (d2[k], -k))]["best_by_elbow"]
