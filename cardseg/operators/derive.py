@@ -24,25 +24,32 @@ def build_card_summaries(clean_txns: DataFrame, current_stmts: DataFrame) -> Dat
     limit come from the latest statement; tenure is the number of cycles.
     """
     rows = clean_txns.where(in_window("txn_ts"))
-    kind, amount, month = F.col("kind"), F.col("amount"), utc_month("txn_ts")
+    kind, amount = F.col("kind"), F.col("amount")
 
     def total(*kinds: str) -> Column:
         return F.coalesce(F.sum(F.when(kind.isin(*kinds), amount)), F.lit(0.0))
 
-    def months(*kinds: str) -> Column:
-        return F.count_distinct(F.when(kind.isin(*kinds), month))
+    def active(*kinds: str) -> Column:
+        return F.max(kind.isin(*kinds).cast("int"))
 
-    activity = rows.groupBy("cust_id").agg(
+    # Two levels instead of distinct counts: per holder and month (combined map-side),
+    # then per holder, so no row is expanded and the holder shuffle carries <= 6 rows each.
+    monthly = rows.groupBy("cust_id", utc_month("txn_ts").alias("month")).agg(
         total("purchase").alias("oneoff"),
         total("installment_purchase").alias("inst"),
         total("cash_advance").alias("cash"),
         total("payment").alias("paid"),
-        F.count_if(kind == "cash_advance").cast("int").alias("cash_trx"),
-        F.count_if(kind.isin(*SPEND_KINDS)).cast("int").alias("buy_trx"),
-        months(*SPEND_KINDS).alias("m_buy"),
-        months("purchase").alias("m_oneoff"),
-        months("installment_purchase").alias("m_inst"),
-        months("cash_advance").alias("m_cash"),
+        F.count_if(kind == "cash_advance").alias("cash_trx"),
+        F.count_if(kind.isin(*SPEND_KINDS)).alias("buy_trx"),
+        active(*SPEND_KINDS).alias("m_buy"),
+        active("purchase").alias("m_oneoff"),
+        active("installment_purchase").alias("m_inst"),
+        active("cash_advance").alias("m_cash"),
+    )
+    activity = monthly.groupBy("cust_id").agg(
+        *[F.sum(c).alias(c) for c in ("oneoff", "inst", "cash", "paid")],
+        *[F.sum(c).cast("int").alias(c) for c in ("cash_trx", "buy_trx")],
+        *[F.sum(c).alias(c) for c in ("m_buy", "m_oneoff", "m_inst", "m_cash")],
     )
     latest = F.max(F.struct("cycle_end", "closing_balance", "credit_limit"))
     stmt = current_stmts.groupBy("cust_id").agg(
@@ -98,13 +105,17 @@ def card_accounts(customer: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("o_orderstatus").alias("status"),
         F.when(prio == "1-URGENT", "cash").when(prio.isin("2-HIGH", "3-MEDIUM"), "oneoff").otherwise("inst").alias("kind"),
     )
-    k, st, cents, yr = F.col("kind"), F.col("status"), F.col("cents"), F.col("yr")
+    k, st, cents = F.col("kind"), F.col("status"), F.col("cents")
 
     def csum(cond: Column) -> Column:
         return F.sum(F.when(cond, cents).otherwise(F.lit(0)))
 
-    roll = txn.groupBy("cust").agg(
-        (F.max(yr) - F.min(yr) + 1).alias("span"),
+    def seen(cond: Column) -> Column:
+        return F.max(cond.cast("int"))
+
+    # Per customer and year first (combined map-side), then per customer: year counts are
+    # sums of per-year flags, so no distinct aggregate expands the rows.
+    yearly = txn.groupBy("cust", "yr").agg(
         F.count(F.lit(1)).alias("n"),
         csum(st == "O").alias("open_c"),
         csum(st == "F").alias("paid_c"),
@@ -114,11 +125,21 @@ def card_accounts(customer: DataFrame, orders: DataFrame) -> DataFrame:
         csum(k == "inst").alias("inst_c"),
         csum(k == "cash").alias("cash_c"),
         F.count(F.when(k == "cash", 1)).alias("n_cash"),
-        F.count_distinct(yr).alias("y_any"),
-        F.count_distinct(F.when(k != "cash", yr)).alias("y_buy"),
-        F.count_distinct(F.when(k == "oneoff", yr)).alias("y_oneoff"),
-        F.count_distinct(F.when(k == "inst", yr)).alias("y_inst"),
-        F.count_distinct(F.when(k == "cash", yr)).alias("y_cash"),
+        seen(k != "cash").alias("y_buy"),
+        seen(k == "oneoff").alias("y_oneoff"),
+        seen(k == "inst").alias("y_inst"),
+        seen(k == "cash").alias("y_cash"),
+    )
+    roll = yearly.groupBy("cust").agg(
+        (F.max("yr") - F.min("yr") + 1).alias("span"),
+        F.count("yr").alias("y_any"),
+        F.min("min_paid_c").alias("min_paid_c"),
+        *[
+            F.sum(c).alias(c)
+            for c in ("n", "open_c", "paid_c", "n_paid", "oneoff_c", "inst_c", "cash_c", "n_cash")
+        ],
+        # Orders without a date count in the money totals but in no year.
+        *[F.sum(F.when(F.col("yr").isNotNull(), F.col(c))).alias(c) for c in ("y_buy", "y_oneoff", "y_inst", "y_cash")],
     )
     j = customer.join(roll, customer["c_custkey"] == roll["cust"], "left")
 
