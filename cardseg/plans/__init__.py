@@ -1,0 +1 @@
+"""Queries and jobs over a data folder: each takes (spark, data folder) and returns a DataFrame."""
