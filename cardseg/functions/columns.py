@@ -27,11 +27,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_micros(ts: dt.datetime) -> int:
-    """Microseconds since the epoch of an aware datetime."""
-    return int(round(ts.timestamp() * 1_000_000))
-
-
 def utc_day(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros = F.unix_micros(col(ts))
@@ -45,12 +40,12 @@ def utc_month(ts: str | Column) -> Column:
 
 
 def in_window(ts: str | Column, start: dt.datetime = WINDOW_START, end: dt.datetime = WINDOW_END) -> Column:
-    micros = F.unix_micros(col(ts))
-    return (micros >= F.lit(epoch_micros(start))) & (micros < F.lit(epoch_micros(end)))
+    """start <= ts < end. Compared as instants on the column itself, so Parquet scans push it down."""
+    return (col(ts) >= F.lit(start)) & (col(ts) < F.lit(end))
 
 
 def before(ts: str | Column, cutoff: dt.datetime) -> Column:
-    return F.unix_micros(col(ts)) < F.lit(epoch_micros(cutoff))
+    return col(ts) < F.lit(cutoff)
 
 
 def normalised_kind(kind: str | Column = "kind") -> Column:
