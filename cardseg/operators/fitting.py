@@ -16,17 +16,17 @@ scoring uses the same formulas as Spark column expressions, compiled once.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cardseg.session import ship_with_tasks
+
 
 class IterativeFit(Protocol):
     where: Column | None
@@ -77,25 +77,14 @@ def run(points: DataFrame, fits: Sequence[IterativeFit], coords: Sequence[str] =
                 fits[i].update(sums.get(i))
 
 
-def _ship_by_value(jobs: list) -> None:
-    """Send the kernels' modules with the tasks, so executors need not have this package installed."""
-    for _, kernel, _ in jobs:
-        module = sys.modules.get(kernel.__module__)
-        if module is not None and module.__name__ not in _SHIPPED:
-            cloudpickle.register_pickle_by_value(module)
-            _SHIPPED.add(module.__name__)
-
-
-_SHIPPED: set[str] = set()
-
-
 # Up to this many tasks, each task's partial sums go straight to the driver (one stage,
 # like a tree aggregate of depth one); beyond it they are summed by a shuffle first.
 DIRECT_PARTIALS_MAX_TASKS = 512
 
 
 def _round(scan: DataFrame, jobs: list, width: int, direct: bool) -> dict[int, np.ndarray]:
-    _ship_by_value(jobs)
+    for _, kernel, _ in jobs:
+        ship_with_tasks(kernel.__module__)
 
     def partials(batches):
         acc: dict[int, np.ndarray] = {}

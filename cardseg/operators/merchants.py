@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from cardseg.session import ship_with_tasks
+
 
 def normalise_name(name: str | None) -> str | None:
     """Unicode NFC, trimmed, inner white space collapsed to one space, case-folded."""
@@ -27,6 +29,7 @@ def name_key(names: pd.Series) -> pd.Series:
 
 def merchant_name_keys(merchants: DataFrame) -> DataFrame:
     """Per merchant: its name key, the smallest id sharing the key, and how many ids share it."""
+    ship_with_tasks(__name__)
     keyed = merchants.select("merchant_id", name_key("merchant_name").alias("name_key"))
     # Partitions hold the ids of one name, a handful for a chain registered twice.
     w = Window.partitionBy("name_key")

@@ -7,10 +7,13 @@ folder of its own, created here for the life of the process.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import time
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +44,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle the named module's functions by value into Python tasks.
+
+    Executors then need only pyspark, numpy and pandas installed, not this package.
+    """
+    module = sys.modules.get(module_name)
+    if module is not None and module_name not in _SHIPPED:
+        cloudpickle.register_pickle_by_value(module)
+        _SHIPPED.add(module_name)
