@@ -11,9 +11,10 @@ aggregates instead:
    the values strictly between them, which the sketch's rank guarantee bounds to a
    few per hundred thousand rows.
 
-The driver then reads the two neighbouring order statistics off that short sorted
-band. If a bracket ever misses (the sketch's guarantee makes this rare), that one
-quantile falls back to Spark's exact ``percentile``.
+The two neighbouring order statistics are then read off that short sorted band.
+If a bracket ever misses (the sketch's guarantee makes this rare), it is widened
+and retried; only after that does the one quantile fall back to Spark's exact
+``percentile``.
 """
 
 from __future__ import annotations
@@ -34,21 +35,43 @@ def exact_quantiles(
     """Exact quantile of each column at each probability, ignoring nulls.
 
     ``counts`` (non-null values per column) saves a pass when the caller knows them.
+    A bracket that misses is widened tenfold and retried twice before the exact
+    ``percentile`` aggregate is used for that one quantile.
     """
     if counts is None:
         row = df.agg(*[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
         counts = {c: int(row[f"n_{i}"]) for i, c in enumerate(cols)}
-    targets = [(c, p) for c in cols for p in probs]
+    out: dict[tuple[str, float], float | None] = {}
+    pending = [(c, p) for c in cols for p in probs]
+    for widen in (1.0, 10.0, 100.0):
+        if not pending:
+            break
+        found = _bracketed(df, pending, counts, widen)
+        out.update({t: v for t, v in found.items() if v is not _MISSED})
+        pending = [t for t, v in found.items() if v is _MISSED]
+    for c, p in pending:
+        out[(c, p)] = df.agg(F.percentile(F.col(c).cast("double"), F.lit(p))).first()[0]
+    return out
+
+
+_MISSED = object()
+
+
+def _bracketed(df: DataFrame, targets: list, counts: dict[str, int], widen: float) -> dict:
+    """One sketch pass and one band pass for ``targets``; ``_MISSED`` where the bracket missed."""
+    by_col: dict[str, list[float]] = {}
+    for c, p in targets:
+        by_col.setdefault(c, []).append(p)
     aggs = []
-    for i, c in enumerate(cols):
-        margin = MARGIN + 2.0 / max(counts[c], 1)
-        ps = [b for p in probs for b in (max(0.0, p - margin), min(1.0, p + margin))]
-        aggs.append(F.percentile_approx(F.col(c).cast("double"), ps, ACCURACY).alias(f"a_{i}"))
+    for i, (c, ps) in enumerate(by_col.items()):
+        margin = widen * (MARGIN + 2.0 / max(counts[c], 1))
+        edges = [b for p in ps for b in (max(0.0, p - margin), min(1.0, p + margin))]
+        aggs.append(F.percentile_approx(F.col(c).cast("double"), edges, ACCURACY).alias(f"a_{i}"))
     first = df.agg(*aggs).first()
     bounds = {}
-    for i, c in enumerate(cols):
+    for i, (c, ps) in enumerate(by_col.items()):
         vals = first[f"a_{i}"] or []
-        for j, p in enumerate(probs):
+        for j, p in enumerate(ps):
             if vals:
                 bounds[(c, p)] = (vals[2 * j], vals[2 * j + 1])
 
@@ -66,7 +89,7 @@ def exact_quantiles(
         ]
     band = df.agg(*band_aggs).first() if band_aggs else None
 
-    out: dict[tuple[str, float], float | None] = {}
+    out: dict = {}
     for t, (c, p) in enumerate(targets):
         n = counts[c]
         if n == 0 or (c, p) not in bounds:
@@ -76,12 +99,12 @@ def exact_quantiles(
         pos = p * (n - 1)
         r0 = math.floor(pos)
         r1 = min(r0 + 1, n - 1)
-        seq_start = band[f"lt_{t}"]
+        start = band[f"lt_{t}"]
         n_lo, n_hi = band[f"eql_{t}"], band[f"equ_{t}"]
         inside = sorted(band[f"in_{t}"])
 
         def at(rank: int):
-            r = rank - seq_start
+            r = rank - start
             if r < 0:
                 return None
             if r < n_lo:
@@ -96,7 +119,7 @@ def exact_quantiles(
 
         v0, v1 = at(r0), at(r1)
         if v0 is None or v1 is None:
-            out[(c, p)] = df.agg(F.percentile(F.col(c).cast("double"), F.lit(p))).first()[0]
+            out[(c, p)] = _MISSED
             continue
         frac = pos - r0
         out[(c, p)] = v0 if frac == 0 or v0 == v1 else v0 + frac * (v1 - v0)
