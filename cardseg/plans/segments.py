@@ -753,3 +753,19 @@ def segment_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(order).cast("int")).select(
         "segment", "feature", "holders", "segment_mean", "population_mean", "z", "rank"
     )
+
+
+def kmeans_best_of_seeds(spark: SparkSession, data_dir: str, k: int = 3, seeds=range(5)) -> DataFrame:
+    """K-means from several seeded starts, fitted in the same passes; the lowest cost is chosen.
+
+    One row per seed: its cost, rounds run, and ``chosen`` for the lowest cost (ties to
+    the smaller seed). A single md5-seeded start can stop in a local optimum when two
+    starts fall in one group; comparing a few seeds costs no extra rounds.
+    """
+    plane = build_plane(card_summaries(spark, data_dir), keep=())
+    seeds = list(seeds)
+    fits = kmeans.fit_many(plane.points, [(k, s) for s in seeds], COORDS)
+    scored = silhouette.score(plane.points, {s: fits[(k, s)].centroids for s in seeds}, COORDS)
+    best = min(seeds, key=lambda s: (scored[s].cost, s))
+    rows = [(s, k, scored[s].cost, scored[s].mean, fits[(k, s)].rounds, s == best) for s in seeds]
+    return spark.createDataFrame(rows, "seed INT, k INT, cost DOUBLE, silhouette DOUBLE, rounds INT, chosen BOOLEAN")

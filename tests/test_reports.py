@@ -306,3 +306,11 @@ def test_choose_segment_count_flags(spark, sf001):
     assert best["best_by_silhouette"]
     d2 = {k: by_k[k - 1]["cost"] - 2 * by_k[k]["cost"] + by_k[k + 1]["cost"] for k in range(3, 9)}
     assert by_k[max(d2, key=lambda k: (d2[k], -k))]["best_by_elbow"]
+
+
+def test_kmeans_best_of_seeds(spark, sf001, base):
+    rows = {r["seed"]: r for r in segments.kmeans_best_of_seeds(spark, sf001).collect()}
+    costs = {s: ref.lloyd(base["pts"], base["keys"], 3, s)[2].sum() for s in range(5)}
+    for s in range(5):
+        assert rows[s]["cost"] == pytest.approx(costs[s], rel=1e-9)
+    assert [s for s in range(5) if rows[s]["chosen"]] == [min(costs, key=lambda s: (costs[s], s))]
