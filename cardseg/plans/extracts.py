@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardseg.plans.tables import PublishedTable
 from cardseg.session import shared_dir
 from cardseg.sources.csv import parse_summaries_csv, split_parsed
 
-log = logging.getLogger(__name__)
-
 
 def load_csv_extract(spark: SparkSession, csv_path: str) -> DataFrame:
     """Parse the CSV under the declared schema, land it as Parquet, quarantine malformed lines.
