@@ -1,11 +1,13 @@
 """Streaming the transaction feed.
 
 ``daily_spend_stream`` keeps daily purchase spend per holder. Repeated txn_ids are
-removed by Spark's streaming de-duplication, whose state lives in the query
-checkpoint, so a copy arriving in a later micro-batch or after a restart is still
-recognised. Late rows are not dropped: each micro-batch's sums are added to the
-daily table, published as a new version keyed by the batch id, so a replayed batch
-is skipped rather than added twice.
+removed by Spark's streaming de-duplication, and the per-(holder, day) totals are a
+streaming aggregation in update mode; both states live in the query checkpoint, so
+a copy arriving in a later micro-batch or after a restart is still recognised and
+late rows simply update their day. Each micro-batch hands over only the days whose
+totals changed; the sink replaces those rows in the daily table (an anti-join
+against the batch's keys, broadcast after a size check) and publishes the result
+with the batch id as version, so a replayed batch is skipped.
 
 ``weekly_spend_stream`` is the bounded-lateness variant: weekly windows on use
 time with a watermark; a week is emitted once the watermark passes its end and
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardseg.functions.columns import SPEND_KINDS, normalised_kind, utc_day
+from cardseg.operators.joins import broadcast_if_small
 from cardseg.plans.tables import PublishedTable
 from cardseg.sources.schemas import CARD_TXNS
 
@@ -33,29 +36,36 @@ class DailySpendSink:
     def __init__(self, spark: SparkSession, out_root: str):
         self.table = PublishedTable(spark, out_root)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
         version = f"b{batch_id:012d}"
         if self.table.has_version(version):
             return
-        add = batch.groupBy("cust_id", utc_day("txn_ts").alias("day")).agg(
-            F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("txns")
-        )
-        current = self.table.read()
-        merged = add if current is None else current.unionByName(add)
-        totals = merged.groupBy("cust_id", "day").agg(
-            F.sum("spend").alias("spend"), F.sum("txns").cast("bigint").alias("txns")
-        )
-        self.table.publish(totals, version)
+        changed = changed.persist()
+        before = self.table.latest_before(version)
+        if before is None:
+            merged = changed
+        else:
+            keys = broadcast_if_small(changed.select("cust_id", "day"))
+            kept = changed.sparkSession.read.parquet(before[1]).join(keys, on=["cust_id", "day"], how="left_anti")
+            merged = kept.unionByName(changed)
+        self.table.publish(merged.select("cust_id", "day", "spend", F.col("txns").cast("bigint").alias("txns")), version)
+        changed.unpersist()
 
 
 def daily_spend_stream(
     spark: SparkSession, source: str, out_root: str, checkpoint: str, files_per_batch: int = 1, pattern: str = "*.parquet"
 ) -> PublishedTable:
     stream = spark.readStream.schema(CARD_TXNS).option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", pattern).parquet(source)
-    deduped = spend_feed(stream).dropDuplicates(["txn_id"])
+    totals = (
+        spend_feed(stream)
+        .dropDuplicates(["txn_id"])
+        .groupBy("cust_id", utc_day("txn_ts").alias("day"))
+        .agg(F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("txns"))
+    )
     sink = DailySpendSink(spark, out_root)
     query = (
-        deduped.writeStream.foreachBatch(sink)
+        totals.writeStream.outputMode("update")
+        .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
