@@ -79,6 +79,25 @@ def start_points(
     return [tuple(float(r[c]) for c in coords) for r in first]
 
 
+def start_points_by_seed(
+    points: DataFrame, k: int, seeds: Sequence[int], coords: Sequence[str], key: str = KEY
+) -> dict[int, list[tuple[float, ...]]]:
+    """``start_points`` for several seeds, collected in one action (a union of per-seed top-k)."""
+    tops = [
+        points.select(F.lit(s).alias("_seed"), seeded_digest(s, key).alias("_digest"), *coords)
+        .orderBy("_digest")
+        .limit(k)
+        for s in seeds
+    ]
+    union = tops[0]
+    for t in tops[1:]:
+        union = union.unionByName(t)
+    out: dict[int, list] = {s: [] for s in seeds}
+    for r in sorted(union.collect(), key=lambda r: (r["_seed"], r["_digest"])):
+        out[r["_seed"]].append(tuple(float(r[c]) for c in coords))
+    return out
+
+
 class LloydFit:
     """One k-means fit advanced by ``fitting.run``; ``where`` restricts it to a subset of the points."""
 
@@ -141,9 +160,8 @@ def fit_many(
 ) -> dict[tuple[int, int], KMeansModel]:
     """Fit one model per (k, seed), advancing all of them in the same passes."""
     configs = list(dict.fromkeys(configs))
-    starts = {}
-    for seed in sorted({s for _, s in configs}):
-        starts[seed] = start_points(points, max(k for k, s in configs if s == seed), seed, coords, key)
+    seeds = sorted({s for _, s in configs})
+    starts = start_points_by_seed(points, max(k for k, _ in configs), seeds, coords, key)
     fits = {cfg: LloydFit(starts[cfg[1]][: cfg[0]], coords, None, max_rounds) for cfg in configs}
     fitting.run(points, list(fits.values()), coords)
     return {cfg: f.model() for cfg, f in fits.items()}
