@@ -23,6 +23,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,28 +36,70 @@ from cardseg.sources.tables import read_table
 PARTS_SCHEMA = (
     "part INT, name STRING, width INT, docs LONG, null_ids LONG, tokens LONG, first_doc LONG, first_token LONG"
 )
-# Characters tokenised at once; a longer text is a group of its own.
-GROUP_CHARS = 1 << 19
+# Bytes of text or tokens handled at once.
+GROUP_CHARS = 1 << 21
+
+
+# Pieces whose ids a worker remembers: about 100 MB.
+KNOWN_PIECES = 500_000
+
+
+class Encoder:
+    """Token ids of whole texts, encoding each distinct piece of text only once.
+
+    Valid for tokenizers that drop white space and never join what it separates: there,
+    the ids of a text are those of its pieces between spaces, in order. Web text repeats
+    its words so often that this is many times faster than encoding every occurrence.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, np.ndarray] = {}
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by ``end_id``, and the number of ids per text."""
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = pieces.flatten().dictionary_encode()
+        ids = self._ids(coded.dictionary.to_pylist())
+        ids.append(np.array([end_id], dtype=np.uint32))
+        # The end of a text is one more piece, after its own.
+        ends = np.asarray(pieces.offsets)[1:] - pieces.offsets[0].as_py()
+        order = np.insert(coded.indices.to_numpy(), ends, len(ids) - 1)
+        sizes = np.array([len(x) for x in ids])
+        firsts = np.cumsum(sizes) - sizes
+        taken = sizes[order]
+        stops = np.cumsum(taken)
+        flat = np.concatenate(ids)[np.repeat(firsts[order] - stops + taken, taken) + np.arange(stops[-1])]
+        return flat, np.diff(stops[ends + np.arange(len(ends))], prepend=0)
+
+    def _ids(self, pieces: list[str]) -> list[np.ndarray]:
+        new = [p for p in pieces if p not in self.known]
+        if len(self.known) + len(new) > KNOWN_PIECES:
+            self.known.clear()
+            new = pieces
+        for at in range(0, len(new), 4096):
+            part = new[at : at + 4096]
+            for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[piece] = np.array(e.ids, dtype=np.uint32)
+        return [self.known[p] for p in pieces]
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
+def _encoder(definition: str) -> Encoder:
     """Built once in each Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    return Tokenizer.from_str(definition)
+    return Encoder(definition)
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    group: list[str] = []
-    size = 0
-    for text in texts:
-        if group and size + len(text) > GROUP_CHARS:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
+def _groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about ``GROUP_CHARS`` bytes; a longer text is a run of its own."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, before + GROUP_CHARS, "right")))
+        yield texts.slice(at, stop - at)
+        at = stop
 
 
 def write_token_files(
@@ -69,7 +112,8 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenise ``docs`` and write them to ``folder``; the table of parts.
 
-    Each text is encoded whole, without special tokens, and followed by ``end_id``. A null
+    The tokenizer must drop white space, as word-level ones do (see :class:`Encoder`). Each
+    text is encoded whole, without special tokens, and followed by ``end_id``. A null
     or empty text is ``end_id`` alone. Documents are ordered by id, null ids first (read
     back as null), rows of equal id by text. Other columns are ignored. An empty table
     gives a set without parts.
@@ -84,7 +128,7 @@ def write_token_files(
         store.create_dir(root)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
-        tokenizer = _tokenizer(definition.value)
+        encoder = _encoder(definition.value)
         docs = null_ids = tokens = 0
         streams = {}
         for batch in batches:
@@ -93,14 +137,11 @@ def write_token_files(
             ids = batch.column("id")
             null_ids += ids.null_count
             streams["ids"].write(ids.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-            for group in _groups([t or "" for t in batch.column("text").to_pylist()]):
-                encoded = [e.ids for e in tokenizer.encode_batch(group, add_special_tokens=False)]
-                sizes = np.array([len(e) + 1 for e in encoded])
-                streams["tokens"].write(
-                    np.concatenate([np.array([*e, end_id], dtype=f"<u{width}") for e in encoded]).tobytes()
-                )
+            for group in _groups(batch.column("text").fill_null("")):
+                ids, sizes = encoder.encode(group, end_id)
+                streams["tokens"].write(ids.astype(f"<u{width}").tobytes())
                 streams["offsets"].write((tokens + np.cumsum(sizes) - sizes).astype("<i8").tobytes())
-                tokens += int(sizes.sum())
+                tokens += len(ids)
                 docs += len(group)
         if streams:
             streams["offsets"].write(np.array([tokens], dtype="<i8").tobytes())
