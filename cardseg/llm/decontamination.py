@@ -249,6 +249,11 @@ def _marker(benchmark: Benchmark, text_col: str, columns: list[str], max_coverag
     return mark
 
 
+def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that no benchmark item contaminates, as they are."""
+    return mark_passages(docs, items).where("NOT contaminated").select(*[f"`{c}`" for c in docs.columns])
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words inside benchmark windows, the items found, and the verdict."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -205,6 +205,17 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its copies say.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    joined = docs.alias("d").join(copies.where("copies > 0").alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
+    repeated = joined.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies"))))
+    return repeated.select(*[F.col(f"d.`{c}`") for c in docs.columns])
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     mix = mix_sources(read_table(spark, data_dir, "documents"))

@@ -85,6 +85,16 @@ def join_similar(
     )
 
 
+def first_of_each_class(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest id of each class of near copies, and one row per id.
+
+    Rows with a null id all stay.
+    """
+    first = join_similar(docs).where("class_id = doc_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id IS NULL"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to, and its number of links."""
     return join_similar(read_table(spark, data_dir, "documents"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardseg.llm.workspace import send_package
 from cardseg.session import new_run_dir
 from cardseg.sources.tables import read_table
 
@@ -119,6 +120,7 @@ def write_token_files(
     gives a set without parts.
     """
     spark = docs.sparkSession
+    send_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())  # a vocabulary file, a few MB
     width = 2 if max(Tokenizer.from_file(tokenizer_file).get_vocab_size() - 1, end_id) < 1 << 16 else 4
@@ -211,19 +213,26 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     )
                     at = stop
 
+    send_package(spark)
     parts = spark.read.schema(PARTS_SCHEMA).parquet(f"{folder}/parts")
     return parts.repartition(max(1, parts.count())).mapInArrow(
         read, "doc_id LONG, start LONG, n_tokens LONG, token_ids BINARY"
     )
 
 
-def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token files and describe each from what the files hold.
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as a new token set and describe each document from what the files hold.
 
     The vocabulary file lies in the folder that the environment variable TOKENIZER_DIR names.
     """
+    spark = docs.sparkSession
     folder = new_run_dir(spark, "token_files")
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary, end_id=2)
+    write_token_files(docs, folder, vocabulary, end_id=2)
     read = read_token_files(spark, folder)
     return read.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, length and check sum of every document in a newly written token set."""
+    return tokenized(read_table(spark, data_dir, "documents"))

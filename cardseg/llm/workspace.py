@@ -1,12 +1,37 @@
-"""Intermediate tables of one job run, written to the cluster's shared folder."""
+"""What jobs need from the cluster: a shared folder for tables, and this package on the executors."""
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cardseg.session import new_run_dir
 
 
+_SENT: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, once per application.
+
+    The same as ``spark-submit --py-files``; nothing to do if the package came that way.
+    """
+    context: SparkContext = spark.sparkContext
+    package = Path(__file__).resolve().parents[1]
+    if context.applicationId in _SENT or not package.is_dir():
+        return
+    archive = Path(tempfile.mkdtemp(prefix="cardseg-")) / "cardseg.zip"
+    with zipfile.ZipFile(archive, "w") as packed:
+        for source in sorted(package.rglob("*.py")):
+            packed.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SENT.add(context.applicationId)
+
+
 class Workspace:
     """A folder of this run under ``spark.checkpoint.dir``.
 
@@ -15,6 +40,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, job: str):
+        send_package(spark)
         self.spark = spark
         self.root = new_run_dir(spark, job)
 
