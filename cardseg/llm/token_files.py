@@ -16,10 +16,11 @@ the table names.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,49 +42,71 @@ PARTS_SCHEMA = (
 GROUP_CHARS = 1 << 21
 
 
-# Pieces whose ids a worker remembers: about 100 MB.
-KNOWN_PIECES = 500_000
+# Pieces whose ids a worker remembers: about 200 MB.
+KNOWN_PIECES = 1_000_000
 
 
 class Encoder:
     """Token ids of whole texts, encoding each distinct piece of text only once.
 
-    Valid for tokenizers that drop white space and never join what it separates: there,
-    the ids of a text are those of its pieces between spaces, in order. Web text repeats
-    its words so often that this is many times faster than encoding every occurrence.
+    Valid for word-level tokenizers: those that drop white space, and join a letter only with
+    letters, marks and apostrophes after it. There, the ids of a text are those of its pieces,
+    in order. Texts repeat their words so often that this is many times faster than encoding
+    every occurrence.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
+        self.lowers = '"Lowercase"' in definition  # then the case of A-Z makes no new piece
+        # Special tokens in a text are found as they are written, so they must stay in one piece.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        inner = "".join(re.escape(c) for c in sorted({c for t in self.special for c in t if not c.isalnum()}))
+        self.after_letter = rf"(\pL)([^\pL\pM\s'{inner}])"
+        self.known: dict[str, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known.clear()
+        self.ids = np.empty(1 << 16, dtype=np.uint32)  # of all known pieces, one after the other
+        self.ends = np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the number of ids per text."""
+        texts = pc.replace_substring_regex(texts, self.after_letter, r"\1 \2")
+        if self.lowers:
+            lower = pc.ascii_lower(texts)
+            for special in self.special:
+                lower = pc.if_else(pc.match_substring(lower, special, ignore_case=True), texts, lower)
+            texts = lower
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = pieces.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
-        ids.append(np.array([end_id], dtype=np.uint32))
-        # The end of a text is one more piece, after its own.
-        ends = np.asarray(pieces.offsets)[1:] - pieces.offsets[0].as_py()
-        order = np.insert(coded.indices.to_numpy(), ends, len(ids) - 1)
-        sizes = np.array([len(x) for x in ids])
-        firsts = np.cumsum(sizes) - sizes
-        taken = sizes[order]
-        stops = np.cumsum(taken)
-        flat = np.concatenate(ids)[np.repeat(firsts[order] - stops + taken, taken) + np.arange(stops[-1])]
-        return flat, np.diff(stops[ends + np.arange(len(ends))], prepend=0)
-
-    def _ids(self, pieces: list[str]) -> list[np.ndarray]:
+        places = self._places(coded.dictionary.to_pylist())
+        order = places[coded.indices.to_numpy()]
+        firsts, sizes = self.ends[order], self.ends[order + 1] - self.ends[order]
+        # The end of a text is one more id, after its pieces.
+        text_ends = np.asarray(pieces.offsets)[1:] - pieces.offsets[0].as_py()
+        n_ids = np.concatenate([[0], np.cumsum(sizes)])
+        flat = self.ids[np.repeat(firsts - n_ids[:-1], sizes) + np.arange(n_ids[-1])]
+        flat = np.insert(flat, n_ids[text_ends], end_id)
+        return flat, np.diff(n_ids[text_ends], prepend=0) + 1
+
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """The numbers of ``pieces`` among the known ones, after encoding the new ones."""
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > KNOWN_PIECES:
-            self.known.clear()
+            self._forget()
             new = pieces
         for at in range(0, len(new), 4096):
             part = new[at : at + 4096]
-            for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(e.ids, dtype=np.uint32)
-        return [self.known[p] for p in pieces]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ends = self.ends[-1] + np.cumsum([len(x) for x in found])
+            if ends[-1] > len(self.ids):
+                self.ids = np.resize(self.ids, 2 * int(ends[-1]))
+            self.ids[self.ends[-1] : ends[-1]] = list(chain.from_iterable(found))
+            self.known.update(zip(part, range(len(self.ends) - 1, len(self.ends) - 1 + len(part))))
+            self.ends = np.concatenate([self.ends, ends])
+        return np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
 
 
 @lru_cache(maxsize=1)
@@ -113,7 +136,7 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenise ``docs`` and write them to ``folder``; the table of parts.
 
-    The tokenizer must drop white space, as word-level ones do (see :class:`Encoder`). Each
+    The tokenizer must be a word-level one (see :class:`Encoder`). Each
     text is encoded whole, without special tokens, and followed by ``end_id``. A null
     or empty text is ``end_id`` alone. Documents are ordered by id, null ids first (read
     back as null), rows of equal id by text. Other columns are ignored. An empty table

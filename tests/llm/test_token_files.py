@@ -4,9 +4,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cardseg.llm.token_files import map_file, read_token_files, tokenized_documents, write_token_files
+from cardseg.llm.token_files import Encoder, map_file, read_token_files, tokenized_documents, write_token_files
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -32,6 +33,14 @@ def test_round_trip_with_odd_rows(spark, tmp_path):
     assert flat.tolist() == sum(want, [])
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    texts = ["a1b2", "c\u0301a\u0300! \u00c0", "it'll, don't", "e.g.\u00a0x", "\u01c4 \u0130stanbul STRASSE", "x's,'s y--z", "  a\n\n b\tc "]
+    texts += ["A<|endoftext|>b <|ENDOFTEXT|>", "a\u200db", "\u0915\u093f!", "\x1c x\x1cy", "", "\u0391\u03a3 \u03b1\u03c2"]
+    with open(VOCABULARY, encoding="utf-8") as f:
+        ids, sizes = Encoder(f.read()).encode(pa.array(texts), 2)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == encoded(texts)
+
+
 def test_empty_table(spark, tmp_path):
     folder = f"file://{tmp_path}/set"
     write_token_files(spark.createDataFrame([], "doc_id LONG, text STRING"), folder, VOCABULARY, end_id=2)
