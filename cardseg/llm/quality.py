@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cardseg.llm.similarity import slices
 from cardseg.llm.words import mix, shingles, split_words
-from cardseg.llm.workspace import send_package
+from cardseg.llm.workspace import Workspace, send_package
 from cardseg.sources.tables import read_table
 
 ROWS = 1 << 18
@@ -122,13 +122,14 @@ def fit_quality(
         for whole in batches:
             for i in range(whole.num_rows):
                 batch = whole.slice(i, 1)
+                # Only proportions matter, so the counts of a very long text are scaled to 16 bits.
                 rows, counts = np.unique(np.concatenate([r for r, _ in features(batch.column("text"))]), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id"),
                         batch.column("label"),
                         pa.array([rows.astype("<i4").tobytes()]),
-                        pa.array([counts.astype("<i4").tobytes()]),
+                        pa.array([np.ceil(counts / -(-counts.max(initial=1) // 65_535)).astype("<u2").tobytes()]),
                     ],
                     names=["id", "label", "rows", "counts"],
                 )
@@ -138,8 +139,15 @@ def fit_quality(
     counted = texts.join(F.broadcast(chosen), "id").mapInArrow(  # at most max_examples rows
         count, f"id {id_type}, label INT, rows BINARY, counts BINARY"
     )
-    collected = sorted(counted.collect(), key=lambda r: (r["id"], r["label"], r["rows"]))
-    return train([(np.frombuffer(r["rows"], "<i4"), np.frombuffer(r["counts"], "<i4"), r["label"]) for r in collected])
+    # Written first: the counts then reach the driver one small part at a time.
+    work = Workspace(docs.sparkSession, "quality")
+    examples = [
+        (r["id"], r["label"], np.frombuffer(r["rows"], "<i4"), np.frombuffer(r["counts"], "<u2"))
+        for r in work.table("examples", counted).toLocalIterator()
+    ]
+    work.drop("examples")
+    examples.sort(key=lambda e: (e[0], e[1], e[2].tobytes()))
+    return train([(rows, counts, label) for _, label, rows, counts in examples])
 
 
 def score_quality(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
