@@ -70,12 +70,13 @@ def drop_repeated_passages(
         "passages",
         passages.where("buckets IS NOT NULL").select("id.*", "k1", "n_bytes", "buckets", "sketch"),
     )
-    first = passages.groupBy("k1").agg(F.min(F.struct("doc", "row", "pos")).alias("at")).select("k1", "at.*")
-    distinct = passages.join(first, ["k1", "doc", "row", "pos"], "left_semi").dropDuplicates(["k1"])
-    distinct = work.table("distinct", distinct.select(F.col("k1").alias("id"), "text", "n_bytes", "buckets", "sketch"))
+    distinct = passages.select(F.col("k1").alias("id"), "text", "n_bytes", "buckets", "sketch").dropDuplicates(["id"])
+    distinct = work.table("distinct", distinct)
+    places = work.table("places", passages.select("doc", "row", "pos", "k1"))
+    work.drop("passages")
     links = linked_texts(distinct.select("id", "text"), distinct.drop("text"), n, threshold, work)
     clusters = work.table("clusters", links.select(F.col("id").alias("k1"), "class"))
-    found = passages.select("doc", "row", "pos", "k1").join(clusters, "k1", "left")
+    found = places.join(clusters, "k1", "left")
     found = found.select("doc", "row", "pos", F.coalesce("class", "k1").alias("class"))
     repeated = found.groupBy("class").agg(F.min("doc").alias("kept_in"), F.max("doc").alias("last")).where("kept_in < last")
     dropped = (
