@@ -2,6 +2,7 @@
 
     spark-submit --py-files cardseg.zip cardseg/__main__.py segment-holders /data/extract
     python -m cardseg segment-holders /data/extract --show 20
+    python -m cardseg segment-csv /data/holders.csv --k 4
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings
 (master, ``spark.checkpoint.dir`` and the rest) are whatever spark-submit passes.
@@ -14,7 +15,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from cardseg.plans import feeds, jobs, segments
+from cardseg.plans import extracts, feeds, jobs, segments
 
 JOBS = {
     "segment-holders": jobs.segment_holders_kmeans,
@@ -31,13 +32,17 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cardseg", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("job", choices=sorted([*JOBS, "segment-csv"]))
+    parser.add_argument("data", help="folder holding the input tables as <name>.parquet; for segment-csv, the CSV file")
+    parser.add_argument("--k", type=int, help="segment-csv: number of segments (default: chosen by silhouette)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"cardseg {args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    if args.job == "segment-csv":
+        result = extracts.segment_csv_extract(spark, args.data, args.k)
+    else:
+        result = JOBS[args.job](spark, args.data)
     if args.show:
         result.show(args.show, truncate=False)
     else:

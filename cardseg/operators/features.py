@@ -13,7 +13,6 @@ column arithmetic with literal coefficients.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,20 +36,17 @@ def assemble_features(complete: DataFrame, key: str = KEY, features: Sequence[st
 
 @dataclass(frozen=True)
 class FeatureMoments:
-    """Row count, means and sample covariance of the features."""
+    """Row count, means, sample deviations and covariance of the features.
+
+    A constant feature has deviation and covariances 0; below two rows, deviations are
+    null and covariances 0.
+    """
 
     features: tuple[str, ...]
     n: int
     means: tuple[float | None, ...]
-    cov: tuple[tuple[float | None, ...], ...]
-
-    @property
-    def stds(self) -> tuple[float | None, ...]:
-        out = []
-        for i in range(len(self.features)):
-            v = self.cov[i][i]
-            out.append(None if v is None else (math.sqrt(v) if v >= 0 or math.isnan(v) else 0.0))
-        return tuple(out)
+    stds: tuple[float | None, ...]
+    cov: tuple[tuple[float, ...], ...]
 
 
 def pair_long(complete: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -98,7 +94,7 @@ class _CentredProducts:
 def feature_moments(complete: DataFrame, features: Sequence[str] = FEATURES) -> FeatureMoments:
     """Count, means and sample covariance of the features, in two passes.
 
-    The first pass is a JVM aggregate of the count and means. The second sums the
+    The first pass is a JVM aggregate of the count, means and deviations. The second sums the
     outer products of the centred rows in each Arrow batch (``fitting.run``), so the
     covariance never suffers the cancellation of raw second moments, and each task
     returns only d*d numbers.
@@ -106,17 +102,18 @@ def feature_moments(complete: DataFrame, features: Sequence[str] = FEATURES) ->
     from cardseg.operators import fitting
 
     d = len(features)
-    first = fitting.one_pass(complete, [F.count(F.lit(1)).alias("n")] + [F.avg(F.col(f)).alias(f"m{i}") for i, f in enumerate(features)])
-    n = int(first["n"])
-    means = [first[f"m{i}"] for i in range(d)]
-    cov: list[list[float | None]] = [[None] * d for _ in range(d)]
+    first = scaler_stats(complete, features).collect()  # one row per feature
+    n = int(first[0]["n"])
+    means, stds = [r["mean"] for r in first], [r["std"] for r in first]
+    cov = [[0.0] * d for _ in range(d)]
     if n >= 2:
         products = _CentredProducts(np.array(means, dtype=float))
         fitting.run(complete, [products], features)
         total = products.result if products.result is not None else np.zeros(d * d)
         matrix = np.asarray(total).reshape(d, d) / (n - 1)
-        cov = [[float(matrix[i, j]) for j in range(d)] for i in range(d)]
-    return FeatureMoments(features=tuple(features), n=n, means=tuple(means), cov=tuple(tuple(r) for r in cov))
+        # The mean of equal fractions is rounded, so a constant leaves a tiny product; it has none.
+        cov = [[float(matrix[i, j]) if stds[i] and stds[j] else 0.0 for j in range(d)] for i in range(d)]
+    return FeatureMoments(tuple(features), n, tuple(means), tuple(stds), tuple(tuple(r) for r in cov))
 
 
 @dataclass(frozen=True)
@@ -128,6 +125,12 @@ class Scaler:
     means: tuple[float | None, ...]
     stds: tuple[float | None, ...]
 
+    @classmethod
+    def fit(cls, complete: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
+        """The scaler alone, in one pass."""
+        rows = scaler_stats(complete, features).collect()  # one row per feature
+        return cls(tuple(features), int(rows[0]["n"]), tuple(r["mean"] for r in rows), tuple(r["std"] for r in rows))
+
     @classmethod
     def from_moments(cls, m: FeatureMoments) -> "Scaler":
         return cls(m.features, m.n, m.means, m.stds)
@@ -187,7 +190,7 @@ class Components:
     @classmethod
     def from_moments(cls, m: FeatureMoments, scaler: Scaler, k: int = 2) -> "Components":
         d = len(m.features)
-        cov = np.array([[np.nan if v is None else v for v in r] for r in m.cov], dtype=float)
+        cov = np.array(m.cov, dtype=float)
         f = np.array([scaler.factor(i) for i in range(d)])
         scaled = cov * np.outer(f, f)
         if not np.all(np.isfinite(scaled)):

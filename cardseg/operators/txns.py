@@ -48,6 +48,17 @@ def dedupe_card_txns(txns: DataFrame) -> DataFrame:
     return clean.select(*CLEAN_COLUMNS).dropDuplicates(["txn_id"])
 
 
+def window_txns_by_holder(txns: DataFrame) -> DataFrame:
+    """One row per usable transaction of the card window, with each holder's rows in one task.
+
+    The window filter runs first and reaches the scan. Copies of a transaction are equal and
+    name the same holder, so one shuffle by holder serves both their removal and every
+    later aggregate per holder.
+    """
+    rows = with_normalised_kind(txns.where(in_window("txn_ts"))).where(usable())
+    return rows.select("txn_id", "cust_id", "txn_ts", "kind", "amount", "merchant_id").repartition("cust_id").distinct()
+
+
 def clean_feed_by_posting_date(txns: DataFrame) -> DataFrame:
     """The clean feed with ``posted_date``, laid out for a table partitioned by posting date.
 

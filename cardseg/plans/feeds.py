@@ -144,6 +144,10 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return txns.dedupe_card_txns(tables.card_txns(spark, data_dir))
 
 
+def _window_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return txns.window_txns_by_holder(tables.card_txns(spark, data_dir))
+
+
 def dedupe_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean feed partitioned by posting date and the quarantined rows; return the clean feed."""
     raw = tables.card_txns(spark, data_dir)
@@ -167,7 +171,7 @@ def txn_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holder_txn_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month totals per holder, published as a table keyed by cust_id."""
-    rollup = txns.holder_txn_rollup(_clean(spark, data_dir))
+    rollup = txns.holder_txn_rollup(_window_feed(spark, data_dir))
     return spark.read.parquet(table(spark, "holder_txn_rollup").publish(rollup))
 
 
@@ -185,18 +189,18 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_spend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return txns.monthly_spend_by_segment(_clean(spark, data_dir), _segments(spark, data_dir))
+    return txns.monthly_spend_by_segment(_window_feed(spark, data_dir), _segments(spark, data_dir))
 
 
 def merchant_spend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return txns.merchant_spend_by_segment(
-        _clean(spark, data_dir), tables.merchants(spark, data_dir), _segments(spark, data_dir)
+        _window_feed(spark, data_dir), tables.merchants(spark, data_dir), _segments(spark, data_dir)
     )
 
 
 def top_merchants_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return txns.top_merchants_per_segment(
-        _clean(spark, data_dir), tables.merchants(spark, data_dir), _segments(spark, data_dir)
+        _window_feed(spark, data_dir), tables.merchants(spark, data_dir), _segments(spark, data_dir)
     )
 
 
@@ -216,7 +220,7 @@ def holder_statement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_card_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive.build_card_summaries(
-        _clean(spark, data_dir), stmt_ops.current_statements(tables.statements(spark, data_dir))
+        _window_feed(spark, data_dir), stmt_ops.current_statements(tables.statements(spark, data_dir))
     )
 
 
@@ -229,7 +233,7 @@ def summary_txn_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = summaries.current_summaries(tables.card_summaries(spark, data_dir)).select(
         F.col(KEY).alias("_k1"), F.col("PURCHASES").alias("extract_purchases")
     )
-    feed = txns.holder_txn_rollup(_clean(spark, data_dir)).select(
+    feed = txns.holder_txn_rollup(_window_feed(spark, data_dir)).select(
         F.col("cust_id").alias("_k2"), F.col("purchases").alias("feed_purchases")
     )
     both = extract.join(feed, F.col("_k1") == F.col("_k2"), "full_outer")

@@ -11,6 +11,7 @@ overwrite.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,18 +82,28 @@ def kmeans_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ saved model, late deliveries
 
 
-def fit_saved_model(spark: SparkSession, raw: DataFrame, cutoff: dt.datetime = MODEL_CUTOFF) -> PublishedTable:
-    """Fit on each holder's current row among deliveries before ``cutoff``; publish the parameters."""
+def fit_saved_model(
+    spark: SparkSession, raw: DataFrame, cutoff: dt.datetime = MODEL_CUTOFF, name: str = "saved_model"
+) -> DataFrame:
+    """Fit on each holder's current row among deliveries before ``cutoff``; the published parameters."""
     early = raw.where(before("extract_ts", cutoff))
     seg = segments.segment_plane(build_plane(early, keep=("PURCHASES",)))
     model = SegmentModel.from_fit(seg.plane.scaler, seg.plane.components, seg.model, seg.mapping)
-    saved = _table(spark, "saved_model")
-    saved.publish(model.to_frame(spark))
-    return saved
+    return spark.read.parquet(_table(spark, name).publish(model.to_frame(spark)))
 
 
-def load_model(saved: PublishedTable) -> SegmentModel:
-    return SegmentModel.from_frame(saved.read())
+def load_model(saved: DataFrame) -> SegmentModel:
+    return SegmentModel.from_frame(saved)
+
+
+def saved_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> SegmentModel:
+    """The model saved for this data folder and cutoff; fitted only if there is none yet."""
+    key = hashlib.sha256(f"{data_dir.rstrip('/')}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
+    name = f"saved_model_{key}"
+    saved = _table(spark, name).read()
+    if saved is None:
+        saved = fit_saved_model(spark, tables.card_summaries(spark, data_dir), cutoff, name)
+    return load_model(saved)
 
 
 def upsert_latest(table: DataFrame, updates: DataFrame, model: SegmentModel) -> DataFrame:
@@ -110,19 +121,19 @@ def upsert_latest(table: DataFrame, updates: DataFrame, model: SegmentModel) ->
 
 def score_new_summaries(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
     raw = tables.card_summaries(spark, data_dir)
-    model = load_model(fit_saved_model(spark, raw, cutoff))
+    model = saved_model(spark, data_dir, cutoff)
     early = summaries.current_summaries(raw.where(before("extract_ts", cutoff)))
     seg_table = _table(spark, "segments_scored")
-    seg_table.publish(model.score(early).select(KEY, "segment", "extract_ts"))
+    scored = spark.read.parquet(seg_table.publish(model.score(early).select(KEY, "segment", "extract_ts")))
     late = summaries.latest_per_key(raw.where(~before("extract_ts", cutoff)), KEY, "extract_ts")
-    merged = upsert_latest(seg_table.read(), late, model)
+    merged = upsert_latest(scored, late, model)
     return spark.read.parquet(seg_table.publish(merged))
 
 
 def segment_migration(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
     """Holders per (segment at the first delivery, segment now), under one saved model."""
     raw = tables.card_summaries(spark, data_dir)
-    model = load_model(fit_saved_model(spark, raw, cutoff))
+    model = saved_model(spark, data_dir, cutoff)
     early = summaries.current_summaries(raw.where(before("extract_ts", cutoff)))
     first = model.score(early).select(KEY, F.col("segment").alias("from_segment"))
     late = summaries.latest_per_key(raw.where(~before("extract_ts", cutoff)), KEY, "extract_ts")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardseg import FEATURES, KEY
 from cardseg.operators import evaluate, fitting, gmm, kmeans, silhouette, sparkml, summaries
-from cardseg.operators.features import assemble_features, feature_correlation, scale_features, scaler_stats
+from cardseg.operators.features import Scaler, assemble_features, feature_correlation, scale_features, scaler_stats
 from cardseg.operators.plane import Plane, build_plane, project
 from cardseg.operators.quantiles import approx_cut_points, approx_quantiles, exact_quantiles
 from cardseg.plans.tables import PublishedTable
@@ -156,8 +156,8 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    plane = build_plane(card_summaries(spark, data_dir), keep=())
-    return scale_features(plane.complete, plane.scaler)
+    complete = complete_holders(spark, data_dir)
+    return scale_features(complete, Scaler.fit(complete))
 
 
 def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def silhouette_k3(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(3, scored.mean)], "k INT, silhouette DOUBLE")
 
 
-def _sweep(plane: Plane, ks=SWEEP_KS, seed: int = 0) -> DataFrame:
+def sweep_plane(plane: Plane, ks=SWEEP_KS, seed: int = 0) -> DataFrame:
     """Silhouette and cost for every k, sharing the fits and the scoring passes: one row per k."""
     spark = plane.points.sparkSession
     models = kmeans.fit_many(plane.points, [(k, seed) for k in ks], COORDS)
@@ -315,7 +315,7 @@ def _sweep(plane: Plane, ks=SWEEP_KS, seed: int = 0) -> DataFrame:
 
 
 def sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sweep(build_plane(card_summaries(spark, data_dir), keep=()))
+    return sweep_plane(build_plane(card_summaries(spark, data_dir), keep=()))
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,8 +363,8 @@ def silhouette_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for raw, n in enumerate(scored.counts):
         if n:
-            total = scored.silhouette_sums[raw] if scored.silhouette_sums is not None else 0.0
-            rows.append((seg.mapping[raw], n, total / n))
+            sums = scored.silhouette_sums  # None where one segment holds every point
+            rows.append((seg.mapping[raw], n, None if sums is None else sums[raw] / n))
     return spark.createDataFrame(sorted(rows), "segment INT, holders BIGINT, mean_silhouette DOUBLE")
 
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardseg.plans.jobs import MODEL_CUTOFF, fit_saved_model, load_model
+from cardseg.plans.jobs import saved_model
 from cardseg.session import new_run_dir
 from cardseg.sources import tables
 from cardseg.streaming import summaries as summary_stream
 from cardseg.streaming import txns as txn_stream
 
+# Each micro-batch publishes a version of the result, so it takes many files at once.
+FILES_PER_BATCH = 256
+
 # Reference SQL (DuckDB, time zone UTC): the daily spend table once the whole feed has streamed.
 STREAM_DAILY_SPEND_SQL = """
 SELECT cust_id, CAST(txn_ts AS DATE) AS day, sum(amount) AS spend, count(*) AS txns
@@ -25,10 +28,11 @@ GROUP BY ALL
 
 
 def _scored(spark: SparkSession, data_dir: str) -> summary_stream.SummaryScorer:
-    model = load_model(fit_saved_model(spark, tables.card_summaries(spark, data_dir), MODEL_CUTOFF))
+    model = saved_model(spark, data_dir)
     run = new_run_dir(spark, "summary_stream")
+    source, pattern = tables.stream_source(spark, data_dir, "card_summaries")
     return summary_stream.score_stream(
-        spark, data_dir, model, f"{run}/out", f"{run}/checkpoint", pattern="card_summaries.parquet"
+        spark, source, model, f"{run}/out", f"{run}/checkpoint", files_per_batch=FILES_PER_BATCH, pattern=pattern
     )
 
 
@@ -42,15 +46,17 @@ def stream_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "daily_spend_stream")
+    source, pattern = tables.stream_source(spark, data_dir, "card_txns")
     table = txn_stream.daily_spend_stream(
-        spark, data_dir, f"{run}/daily_spend", f"{run}/checkpoint", pattern="card_txns.parquet"
+        spark, source, f"{run}/daily_spend", f"{run}/checkpoint", files_per_batch=FILES_PER_BATCH, pattern=pattern
     )
     return table.read()
 
 
 def stream_weekly_spend_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "weekly_spend_stream")
+    source, pattern = tables.stream_source(spark, data_dir, "card_txns")
     out = txn_stream.weekly_spend_stream(
-        spark, data_dir, f"{run}/weekly_spend", f"{run}/checkpoint", pattern="card_txns.parquet"
+        spark, source, f"{run}/weekly_spend", f"{run}/checkpoint", files_per_batch=FILES_PER_BATCH, pattern=pattern
     )
     return spark.read.parquet(out)

@@ -55,7 +55,8 @@ class PublishedTable:
 
     def publish(self, df: DataFrame, version: str | None = None, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and log it; returns the version's folder."""
-        version = version or time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}"
+        seconds, nanos = divmod(time.time_ns(), 10**9)  # one reading: versions sort in time order
+        version = version or time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"-{nanos:09d}"
         path = f"{self.root}/v={version}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:

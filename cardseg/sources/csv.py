@@ -1,9 +1,10 @@
 """Holder extracts delivered as CSV.
 
-The file is read under the declared schema (no inference pass), in permissive
-mode with a corrupt-record column: a line with a non-numeric token in a numeric
-column or a wrong field count is set aside with its text instead of failing the
-job or turning into nulls.
+Columns are matched by the names in the header, in any order; ``extract_ts`` may be
+missing. The file is read under the declared types (no inference), in permissive mode
+with a corrupt-record column: a line with a non-numeric token in a numeric column or a
+wrong field count is set aside with its text instead of failing the job or turning into
+nulls. Values come back exactly: spaces stay, and an empty text is not a null.
 """
 
 from __future__ import annotations
@@ -16,36 +17,63 @@ from cardseg.sources.schemas import CARD_SUMMARIES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_line"
+OPTIONAL = ("extract_ts",)
+# Stands for a quoted empty text while a file is parsed; an unquoted empty field is a null.
+EMPTY = "\u0001empty\u0001"
 
 
 def csv_options() -> dict[str, str]:
-    return {"header": "true", "timestampFormat": TIMESTAMP_FORMAT, "nullValue": "", "emptyValue": ""}
+    return {
+        "header": "true",
+        "timestampFormat": TIMESTAMP_FORMAT,
+        "nullValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
 
 
 def write_summaries_csv(df: DataFrame, path: str) -> None:
     """Write an extract as one CSV file with a header, nulls as empty fields, ISO timestamps."""
-    df.coalesce(1).write.options(**csv_options()).csv(path)
+    df.coalesce(1).write.options(**csv_options(), emptyValue='""').csv(path)
 
 
 def parse_summaries_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The 19 declared columns plus ``_line``, the text of lines that did not parse.
+    """The declared columns plus ``_line``, the text of lines that did not parse.
+
+    A column that the file does not have is null if it may be missing, else an error;
+    columns that are not declared are left out. Files of one folder must share their header.
 
     Spark parses only the columns a query uses, so the parsed result must be
     written with every column (as ``load_csv_extract`` does) before malformed lines
     can be told apart.
     """
-    schema = T.StructType(CARD_SUMMARIES.fields + [T.StructField(CORRUPT, T.StringType())])
-    return (
-        spark.read.options(**csv_options())
+    header = spark.read.options(**csv_options()).csv(path).columns
+    declared = {f.name: f for f in CARD_SUMMARIES.fields}
+    missing = [c for c in declared if c not in header and c not in OPTIONAL]
+    if missing:
+        raise ValueError(f"the CSV header lacks: {', '.join(missing)}")
+    fields = [declared.get(c, T.StructField(c, T.StringType())) for c in header]
+    parsed = (
+        spark.read.options(**csv_options(), emptyValue=EMPTY, enforceSchema="false")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(schema)
+        .schema(T.StructType([*fields, T.StructField(CORRUPT, T.StringType())]))
         .csv(path)
     )
 
+    def value(field: T.StructField):
+        if field.name not in header:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        column = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            column = F.when(column == EMPTY, "").otherwise(column)
+        return column.alias(field.name)
+
+    return parsed.select(*[value(f) for f in CARD_SUMMARIES.fields], CORRUPT)
+
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with the 19 columns, quarantined lines with their text) of a landed parse."""
+    """(accepted rows with the declared columns, quarantined lines with their text) of a landed parse."""
     accepted = parsed.where(F.col(CORRUPT).isNull()).select(*CARD_SUMMARIES.fieldNames())
     rejected = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
     return accepted, rejected

@@ -23,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream table ``name`` from, be it one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(location).isDirectory():
+        return path, "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def card_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_summaries")
 
