@@ -49,25 +49,6 @@ class FeatureMoments:
     cov: tuple[tuple[float, ...], ...]
 
 
-def pair_long(complete: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per holder and feature pair (i <= j) with both values.
-
-    Aggregating this long form with ``groupBy(i, j)`` keeps the generated code the
-    size of one aggregate, and the partial aggregate leaves only d*(d+1)/2 rows per
-    task for the shuffle.
-    """
-    d = len(features)
-    cols = [F.col(f).cast("double") for f in features]
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), cols[i].alias("x"), cols[j].alias("y"))
-            for i in range(d)
-            for j in range(i, d)
-        ]
-    )
-    return complete.select(F.inline(entries))
-
-
 class _CentredProducts:
     """One pass summing (x - mean)(x - mean)^T over the rows, for ``fitting.run``."""
 
@@ -239,13 +220,14 @@ class Components:
 
 def feature_correlation(complete: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Sample Pearson correlation of every ordered feature pair (d*d rows), null for a constant feature."""
-    upper = pair_long(complete, features).groupBy("i", "j").agg(F.corr("x", "y").alias("r"))
-    r = F.col("r")
-    clean = F.when(r.isNotNull() & ~F.isnan(r), F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(r))
-    # Mirror the upper triangle: each unordered pair yields (i, j) and, off the diagonal, (j, i).
-    mirrored = F.array(
-        F.struct(F.col("i").alias("i"), F.col("j").alias("j")),
-        F.struct(F.col("j").alias("i"), F.col("i").alias("j")),
-    )
-    both = upper.select(clean.alias("corr"), F.inline(F.array_distinct(mirrored)))
-    return both.select(F.col("i").cast("int"), F.col("j").cast("int"), "corr")
+    moments = feature_moments(complete, features)
+
+    def correlation(i: int, j: int) -> float | None:
+        a, b = moments.stds[i], moments.stds[j]
+        if not a or not b or not np.isfinite(moments.cov[i][j]):
+            return None
+        return 1.0 if i == j else moments.cov[i][j] / (a * b)
+
+    places = range(len(features))
+    rows = [(i, j, correlation(i, j)) for i in places for j in places]
+    return complete.sparkSession.createDataFrame(rows, "i INT, j INT, corr DOUBLE")

@@ -4,8 +4,8 @@ The feed is the largest table. Every operator here filters and projects first (s
 the Parquet scan reads only the columns it needs and pushes the predicates), and
 aggregates per holder before anything is joined to holder-level tables, so a
 shuffle carries at most one row per holder and group rather than one per
-transaction. The merchant reference is fixed in size; it is broadcast only after a
-row count confirms that.
+transaction. The merchant reference is fixed in size; Spark broadcasts it while it is
+below the session's threshold.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from cardseg.functions.columns import (
     utc_day,
     utc_month,
 )
-from cardseg.operators.joins import broadcast_if_small
 
 CLEAN_COLUMNS = ("txn_id", "cust_id", "txn_ts", "posted_ts", "kind", "amount", "merchant_id", "installments")
 MICROS_PER_HOUR = 3_600_000_000
@@ -79,13 +78,21 @@ def quarantined_txns(txns: DataFrame) -> DataFrame:
     return norm.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def merchant_key() -> Column:
+    """The merchant to join by. Rows without one get keys of their own that match none.
+
+    Should the join shuffle, they then spread over all tasks instead of meeting in one.
+    """
+    return F.coalesce("merchant_id", -1 - F.pmod(F.xxhash64("txn_id"), F.lit(1 << 20)))
+
+
 TXN_REASONS = ("bad_kind", "null_amount", "unknown_merchant", "outside_window", "posted_before_use")
 
 
 def txn_checks(txns: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every raw row with ``reason`` (first failing check, or null) and ``accepted``."""
-    known = broadcast_if_small(merchants.select("merchant_id").distinct().withColumn("_known", F.lit(True)))
-    joined = with_normalised_kind(txns).join(known, on="merchant_id", how="left")
+    known = merchants.select(F.col("merchant_id").alias("_merchant")).distinct().withColumn("_known", F.lit(True))
+    joined = with_normalised_kind(txns).join(known, merchant_key() == F.col("_merchant"), "left").drop("_merchant")
     checks = [
         ~F.col("kind").isin(*VALID_KINDS),
         F.col("amount").isNull(),
@@ -184,8 +191,8 @@ def monthly_spend_by_segment(clean: DataFrame, segments: DataFrame) -> DataFrame
 
 
 def _with_merchant(clean: DataFrame, merchants: DataFrame, cols: list[str]) -> DataFrame:
-    ref = broadcast_if_small(merchants.select("merchant_id", *cols))
-    return clean.join(ref, on="merchant_id", how="left")
+    ref = merchants.select(F.col("merchant_id").alias("_merchant"), *cols)
+    return clean.join(ref, merchant_key() == F.col("_merchant"), "left").drop("_merchant")
 
 
 def merchant_spend_by_segment(clean: DataFrame, merchants: DataFrame, segments: DataFrame) -> DataFrame:
@@ -218,7 +225,7 @@ def top_merchants_per_segment(clean: DataFrame, merchants: DataFrame, segments:
     # One row per segment and merchant: a partition holds at most the merchant count, which is fixed.
     order = Window.partitionBy("segment").orderBy(F.col("net_spend").desc(), F.col("merchant_id").asc_nulls_last())
     top = per_merchant.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
-    names = broadcast_if_small(merchants.select("merchant_id", F.trim("merchant_name").alias("merchant_name")))
+    names = merchants.select("merchant_id", F.trim("merchant_name").alias("merchant_name"))
     return top.join(names, on="merchant_id", how="left").select(
         "segment", "rank", "merchant_id", "merchant_name", "net_spend", "txns"
     )

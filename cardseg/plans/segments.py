@@ -21,6 +21,7 @@ from cardseg.operators.features import Scaler, assemble_features, feature_correl
 from cardseg.operators.plane import Plane, build_plane, project
 from cardseg.operators.quantiles import approx_cut_points, approx_quantiles, exact_quantiles
 from cardseg.plans.tables import PublishedTable
+from cardseg.session import materialize
 from cardseg.session import shared_dir
 from cardseg.sources.tables import card_summaries
 
@@ -171,7 +172,7 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_correlation(complete_holders(spark, data_dir))
+    return feature_correlation(materialize(complete_holders(spark, data_dir)))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

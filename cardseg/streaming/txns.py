@@ -6,7 +6,7 @@ streaming aggregation in update mode; both states live in the query checkpoint,
 a copy arriving in a later micro-batch or after a restart is still recognised and
 late rows simply update their day. Each micro-batch hands over only the days whose
 totals changed; the sink replaces those rows in the daily table (an anti-join
-against the batch's keys, broadcast after a size check) and publishes the result
+against the batch's keys) and publishes the result
 with the batch id as version, so a replayed batch is skipped.
 
 ``weekly_spend_stream`` is the bounded-lateness variant: weekly windows on use
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardseg.functions.columns import SPEND_KINDS, normalised_kind, utc_day
-from cardseg.operators.joins import broadcast_if_small
 from cardseg.plans.tables import PublishedTable
 from cardseg.sources.schemas import CARD_TXNS
 
@@ -45,7 +44,7 @@ class DailySpendSink:
         if before is None:
             merged = changed
         else:
-            keys = broadcast_if_small(changed.select("cust_id", "day"))
+            keys = changed.select("cust_id", "day")
             kept = changed.sparkSession.read.parquet(before[1]).join(keys, on=["cust_id", "day"], how="left_anti")
             merged = kept.unionByName(changed)
         self.table.publish(merged.select("cust_id", "day", "spend", F.col("txns").cast("bigint").alias("txns")), version)

@@ -168,17 +168,20 @@ def test_segment_holders_jobs(spark, sf001, base):
 
 def test_score_new_summaries_law(spark, sf001):
     merged = {r["CUST_ID"]: (r["segment"], r["extract_ts"]) for r in jobs.score_new_summaries(spark, sf001).collect()}
+    from collections import Counter
+
+    from cardseg.functions.columns import before
     from cardseg.operators import summaries
     from cardseg.sources.tables import card_summaries
 
     model = jobs.load_model(jobs.fit_saved_model(spark, card_summaries(spark, sf001)))
     direct = model.score(summaries.current_summaries(card_summaries(spark, sf001)))
     assert merged == {r["CUST_ID"]: (r["segment"], r["extract_ts"]) for r in direct.collect()}
-    moves = segments_sum = 0
-    for r in jobs.segment_migration(spark, sf001).collect():
-        segments_sum += r["holders"]
-        moves += r["holders"] if r["from_segment"] != r["to_segment"] else 0
-    assert segments_sum <= len(merged) and moves >= 0
+    early = summaries.current_summaries(card_summaries(spark, sf001).where(before("extract_ts", jobs.MODEL_CUTOFF)))
+    first = {r["CUST_ID"]: r["segment"] for r in model.score(early).collect()}
+    want = Counter((first[key], segment) for key, (segment, _) in merged.items() if key in first)
+    moves = {(r["from_segment"], r["to_segment"]): r["holders"] for r in jobs.segment_migration(spark, sf001).collect()}
+    assert moves == want
 
 
 def _segment_frame(base):
@@ -285,8 +288,13 @@ def test_gmm_holdout(spark, sf001, base):
     want = _holdout_counts(full, refit, ref.best_map(overlap), train)
     got = segments.gmm_holdout(spark, sf001).first()
     assert {k: got[k] for k in want} == want
-    ranked = {(r["metric"], r["model"]): r["rank"] for r in segments.compare_models(spark, sf001).collect()}
-    assert len(ranked) == 8 and set(ranked.values()) <= {1, 2}
+    compared = segments.compare_models(spark, sf001).collect()
+    own = {"kmeans": segments.classification_metrics(spark, sf001).first(), "gmm": got}
+    values = {(r["metric"], r["model"]): r["value"] for r in compared}
+    assert values == {(m, name): row[m] for name, row in own.items() for m in ("accuracy", "precision", "recall", "f1")}
+    for r in compared:
+        better = [v for (metric, _), v in values.items() if metric == r["metric"] and v > r["value"]]
+        assert r["rank"] == 1 + len(better)
 
 
 def test_scaled_features_have_unit_deviation(spark, sf001):
