@@ -118,6 +118,14 @@ def _block_words(block: np.ndarray, at: int, offsets: np.ndarray) -> tuple[np.nd
     return mix((sums[ends] - sums[starts]) * down[starts]), starts + at, ends + at
 
 
+def rolled(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` hashes in a row."""
+    runs = np.zeros(max(len(hashes) - n + 1, 0), dtype=np.uint64)
+    for i in range(n):
+        runs = runs * np.uint64(_BASE) + hashes[i : i + len(runs)]
+    return runs
+
+
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words and each text's bounds in them.
 
@@ -127,14 +135,11 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(bounds)
     per_text = np.where(counts >= n, counts - n + 1, np.minimum(counts, 1))
     out_bounds = np.concatenate([[0], np.cumsum(per_text)])
-    hashes = words.hashes
-    rolled = np.zeros(max(len(hashes) - n + 1, 0), dtype=np.uint64)
-    for i in range(n):
-        rolled = rolled * np.uint64(_BASE) + hashes[i : i + len(rolled)]
+    hashes, runs = words.hashes, rolled(words.hashes, n)
     first = np.repeat(bounds[:-1] - out_bounds[:-1], per_text) + np.arange(out_bounds[-1])
     result = np.empty(out_bounds[-1], dtype=np.uint64)
     short = np.repeat(counts < n, per_text)
-    result[~short] = rolled[first[~short]]
+    result[~short] = runs[first[~short]]
     for i in np.flatnonzero((counts < n) & (counts > 0)):
         value = 0
         for h in hashes[bounds[i] : bounds[i + 1]].tolist():

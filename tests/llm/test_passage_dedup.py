@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 from cardseg.llm.passage_dedup import drop_repeated_passages, repeated_passages_dropped, tuned_bands
 
@@ -61,6 +62,29 @@ def test_odd_rows(spark):
     assert drop_repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_runs_inside_lines_and_over_line_breaks(spark):
+    rng = random.Random(3)
+    words = lambda k: [f"w{rng.randint(0, 10**9)}" for _ in range(k)]
+    join = " ".join
+    notice, spread, short, a, b, c = words(60), words(55), words(49), words(70), words(90), words(100)
+    in_short_lines = "\n".join(join(spread[i : i + 5]) for i in range(0, 55, 5))
+    docs = [
+        (1, f"{join(a)} {join(notice)}, {join(b)}\n{join(spread)} {join(short)} {join(c)}"),
+        (2, f"{join(b[::-1])} {join(notice).upper()}. {join(a[::-1])}"),
+        (3, f"start\n{in_short_lines}\nend"),
+        (4, f"{join(c[::-1])} {join(short)} {join(a[::2])}"),
+        (5, f"{join(c[::3])}\nhead {join(notice[:30])}\n\n{join(notice[30:])} tail"),
+    ]
+    got = drop_repeated_passages(spark.createDataFrame(docs, "doc_id LONG, text STRING")).collect()
+    assert sorted(map(tuple, got)) == [
+        (*docs[0], 0, []),
+        (2, f"{join(b[::-1])} {join(a[::-1])}", 1, [1]),
+        (3, "start\nend", 1, [1]),
+        (*docs[3], 0, []),
+        (5, f"{join(c[::3])}\nhead\ntail", 1, [1]),
+    ]
+
+
 def test_bands_are_tuned_for_recall():
     bands, rows = tuned_bands(0.8, 0.999)
     assert bands * rows <= 64 and 1 - (1 - 0.8**rows) ** bands >= 0.999
@@ -70,3 +94,11 @@ def test_documents_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     got = repeated_passages_dropped(spark, sf0001).collect()
     assert len(got) == docs.count() and 0 < sum(r["n_dropped"] for r in got)
+
+
+def test_no_long_run_is_left_twice(spark, sf001):
+    first = {}
+    for row in sorted(repeated_passages_dropped(spark, sf001).collect()):
+        words = re.findall("[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), row["text"] or ""))
+        for i in range(len(words) - 49):
+            assert first.setdefault(hash(tuple(words[i : i + 50])), row["doc_id"]) == row["doc_id"]
