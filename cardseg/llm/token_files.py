@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -62,10 +64,17 @@ class Encoder:
         # Special tokens in a text are found as they are written, so they must stay in one piece.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         inner = "".join(re.escape(c) for c in sorted({c for t in self.special for c in t if not c.isalnum()}))
-        self.after_letter = rf"(\pL)([^\pL\pM\s'{inner}])"
+        self.after_letter = rf"([^\PL{self._marked_letters()}])([^\pL\pM\s'{inner}])"
         self.known: dict[str, int] = {}
         self._forget()
 
+    def _marked_letters(self) -> str:
+        """Letters that the tokenizer turns into a letter and a mark; it joins the mark with punctuation after it."""
+        normalizer = self.tokenizer.normalizer
+        letters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L"]
+        turned = letters if normalizer is None else map(normalizer.normalize_str, letters)
+        return "".join(c for c, t in zip(letters, turned) if t and unicodedata.category(t[-1])[0] != "L")
+
     def _forget(self) -> None:
         self.known.clear()
         self.ids = np.empty(1 << 16, dtype=np.uint32)  # of all known pieces, one after the other

@@ -1,6 +1,7 @@
 """Token files read back against the tokenizer's own output."""
 
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -41,6 +42,14 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == encoded(texts)
 
 
+def test_letters_that_become_letter_and_mark_before_punctuation():
+    changed = [c for c in map(chr, range(0x30000)) if c.isalpha() and unicodedata.normalize("NFC", c).lower() != c]
+    texts = ["CUMHUR\u0130YET\u0130, x", "\u09df. \u095c! \ufb2a?", *[f"a{c}, {c}1 {c}.b" for c in changed]]
+    with open(VOCABULARY, encoding="utf-8") as f:
+        ids, sizes = Encoder(f.read()).encode(pa.array(texts), 2)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == encoded(texts)
+
+
 def test_empty_table(spark, tmp_path):
     folder = f"file://{tmp_path}/set"
     write_token_files(spark.createDataFrame([], "doc_id LONG, text STRING"), folder, VOCABULARY, end_id=2)
