@@ -91,10 +91,29 @@ class Page:
         if at < len(source):
             self.pieces.append((stack[-1], block, html.unescape(source[at:]), links > 0))
 
+    def _article(self) -> int:
+        """The longest article element, or the main element if that has far more text; 0 without both."""
+        size, inside, longest = np.zeros(len(self.tag)), [t == "article" for t in self.tag], {"article": 0, "main": 0}
+        for node, _, text, _ in self.pieces:
+            size[node] += len(text.strip())
+        for i in range(len(size) - 1, 0, -1):
+            size[self.parent[i]] += size[i]
+        size[0] = -1
+        for i in range(1, len(size)):
+            if self.tag[i] in ARTICLE_TAGS and not inside[self.parent[i]] and size[i] > size[longest[self.tag[i]]]:
+                longest[self.tag[i]] = i
+            inside[i] |= inside[self.parent[i]]
+        article, main = longest["article"], longest["main"]
+        return article if article and 2 * size[article] >= size[main] else main
+
     def named(self) -> tuple[np.ndarray, np.ndarray]:
         """Which nodes call themselves an article, and which something else."""
         article = [t in ARTICLE_TAGS or (not w & OTHER_WORDS and bool(w & ARTICLE_WORDS)) for t, w in zip(self.tag, self.words)]
         other = [t in OTHER_TAGS or bool(w & OTHER_WORDS) for t, w in zip(self.tag, self.words)]
+        around = self.parent[self._article()]
+        while around:  # "page has-sidebar" names what the page has, not what the article is
+            other[around] &= self.tag[around] in OTHER_TAGS - {"form"}
+            around = self.parent[around]
         return np.array(article), np.array(other)
 
     def features(self, hidden: bool = False) -> np.ndarray:

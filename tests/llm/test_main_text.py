@@ -38,3 +38,18 @@ def test_unseen_pages_and_odd_rows(spark, sf001):
     assert got[6]["text"] == " ".join(["long words"] * 20_000)
     none = pages.limit(0)
     assert extract_main_text(none, fit_main_text(none)).count() == 0
+
+
+def test_wrappers_named_after_surroundings(spark, sf001):
+    trees = fit_main_text(spark.read.parquet(f"{sf001}/pages.parquet"))
+    para = "A sentence of the story, with some length to it, goes on and on. " * 5
+    story = f"<h1>Title</h1><p>{para}</p><p>{para}</p>"
+    aside = "<div class='sidebar'><ul><li><a href=/a>More</a></li><li><a href=/b>News</a></li></ul></div>"
+    pages = [
+        f"<body><div class='page {name}'><{tag}>{story}</{tag}>{aside}</div><footer>Imprint</footer></body>"
+        for name in ("has-sidebar", "no-sidebar", "header-fixed", "plain")
+        for tag in ("article", "main")
+    ]
+    pages.append(f"<body><main><div class='with-sidebar'><article>{story}</article>{aside}</div></main></body>")
+    got = extract_main_text(spark.createDataFrame([(p,) for p in pages], "html STRING"), trees).collect()
+    assert [r["text"] for r in got] == [f"Title {para}{para}".strip()] * len(pages)
