@@ -3,7 +3,7 @@
 import html
 import re
 
-from cardseg.llm.main_text import extract_main_text, fit_main_text, page_texts
+from cardseg.llm.main_text import Page, extract_main_text, fit_main_text, page_texts
 
 
 def article(source):
@@ -53,3 +53,10 @@ def test_wrappers_named_after_surroundings(spark, sf001):
     pages.append(f"<body><main><div class='with-sidebar'><article>{story}</article>{aside}</div></main></body>")
     got = extract_main_text(spark.createDataFrame([(p,) for p in pages], "html STRING"), trees).collect()
     assert [r["text"] for r in got] == [f"Title {para}{para}".strip()] * len(pages)
+
+
+def test_self_closed_and_custom_elements_hide_no_text():
+    source = """<p>one <svg class="icon"/> two</p><svg viewBox='0 > 1' /><button-group><p>three</p></button-group>
+      <svg><path d="M0"/><text>drawn</text></svg><button>press</button><p>four</p>"""
+    page = Page(source)
+    assert page.text([True] * len(page.tag)) == "one two three four"
