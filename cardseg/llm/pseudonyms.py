@@ -22,14 +22,16 @@ KEY_SETTING = "spark.cardseg.pseudonymKey"
 
 # One pattern per kind; a text is searched for all of them at once.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-SECRET = r"\b(?:token|secret|password|api_key)\s?[=:]\s?\"[^\"\s]{8,}\""
+SECRET = r"\b(?i:token|secret|password|api_key)\s?[=:]\s?\"[^\"\s]{8,}\""
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![./-]?\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<=\+\d{1,3}[ .-])\d{3}[ .-]|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+# A plus sign and the country's number, then digits in any groups.
+PHONE += r"|(?<![\w+])\+[1-9](?:(?:[ .()/-]{0,2}\d){7,12}|\d{7,14})(?!\d)"
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![.-]?\d)"
 FOUND = "|".join([EMAIL, SECRET, IP, DATE, PHONE, CARD])
 # Issuer prefixes of payment cards.
-ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|64[4-9]|65)"
+ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[47]|30[0-5]|3095|3[689]|35(?:2[89]|[3-8])|6011|62|64[4-9]|65)"
 
 
 # What each match goes through, step by step. ``m`` is the match: a struct that every
@@ -77,7 +79,7 @@ def _steps(key: str, undo: bool) -> list[dict[str, str]]:
         },
         {
             "code": "transform(split(m.part, ''), c -> IF(c RLIKE '^[0-9A-Za-z]$', ascii(c), 0))",
-            "letters": "IF(m.part RLIKE '^[0-9a-f]+$', 6, 26)",
+            "letters": "IF(m.part RLIKE '^([0-9a-f]+|[0-9A-F]+)$', 6, 26)",
             "wide": "IF(dayofyear(make_date(year(m.day), 12, 31)) = 366, 61, 73)",
             "context": "concat_ws('|', m.kind, m.stays, regexp_replace(m.part, '[0-9A-Za-z]', 'a'), cast(year(m.day) AS string))",
         },
@@ -120,8 +122,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", undo: bool =
     """``docs`` with personal values in the text replaced, plus ``n_replaced``.
 
     Handled: payment cards (issuer and check digit), phone numbers of three-three-four
-    digits, IPv4 addresses, dates (year-month-day, day.month.year, day/month/year),
-    e-mail names, and quoted secrets (``token = "..."``). Numbers that fail their check
+    digits or with a plus sign and country, IPv4 addresses, dates (year-month-day, day.month.year, day/month/year),
+    e-mail names, and quoted secrets (``token = "..."``, in any case). Numbers that fail their check
     stay as they are. With ``undo`` and the same key, the original text comes back.
 
     A null text stays null and an empty one empty, both with 0 replaced. All other columns

@@ -22,8 +22,8 @@ def luhn(number):
 
 
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "340000000000009"],
-    "phone": ["+1 (407) 555-7710", "(407) 555-7710", "407-555-7710"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "340000000000009", "3530111333300000", "6200000000000005", "30569309025904", "38520000023237"],
+    "phone": ["+1 (407) 555-7710", "(407) 555-7710", "407-555-7710", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "+4930123456"],
     "ip": ["192.0.2.17", "255.255.255.0"],
     "date": ["1984-02-29", "31.12.1999", "01/02/2003"],
     "email": ["ann.lee+x7@mail.example.com", "Zoé.42@example.org"],
@@ -54,6 +54,13 @@ def test_round_trip_within_the_format(spark, kind):
     assert changed(spark, texts, key="another") != new
 
 
+def test_names_of_secrets_in_any_case(spark):
+    texts = ['TOKEN = "9233A8EC00B1F6D7"', 'Password: "Tr0ub4dor-x"', 'API_KEY="0a1b2c3d4e5f"']
+    new = changed(spark, texts)
+    assert re.fullmatch('TOKEN = "[0-9A-F]{16}"', new[0]) and all(a != b for a, b in zip(texts, new))
+    assert changed(spark, new, undo=True) == texts
+
+
 def test_one_card_in_two_layouts_stays_linked(spark):
     plain, spaced, phone, bare = changed(spark, ["4111111111111111", "4111 1111 1111 1111", "+1 (407) 555-7710", "(407) 555-7710"])
     assert plain == spaced.replace(" ", "") and phone == f"+1 {bare}"
