@@ -11,7 +11,7 @@ Copies are collapsed first, so a page delivered a million times is compared once
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardseg.llm.similarity import linked_texts, sketched
@@ -59,40 +59,56 @@ def join_similar(
     a null id has no class and names none. Ids are integers; rows that share an id and differ
     in text are placed by the text each has. An empty table gives an empty table.
     """
+    placed = _placed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), n, threshold, trees, depth, recall)
+    return placed.select(F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "n_links", "n_copies")
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that share an id and differ in text."""
+    return F.xxhash64(F.col(id_col).cast("long"), text_col)
+
+
+def _placed(docs: DataFrame, n: int, threshold: float, trees: int, depth: int, recall: float) -> DataFrame:
+    """(id, key, first, n_links, n_copies) of every row; ``first`` is the id and key of the first row of its class."""
     work = Workspace(docs.sparkSession, "near_duplicates")
     length = prefix_length(threshold, trees, depth, recall)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = work.table(
-        "sketches", sketched(texts, n, trees * depth, lambda s: prefix_names(s, trees, length), "id", "text")
-    )
+    texts = docs.select(F.struct(F.col("id").cast("long").alias("id"), _row_key("id", "text").alias("key")).alias("row"), "text")
+    sketches = sketched(texts, n, trees * depth, lambda s: prefix_names(s, trees, length), "row", "text")
+    sketches = work.table("sketches", sketches.select("id.*", "k1", "k2", "n_bytes", "buckets", "sketch"))
+    row = F.when(F.col("id").isNotNull(), F.struct("id", "key"))
     copies = sketches.where("buckets IS NOT NULL").groupBy("k1", "k2").agg(
-        F.min("id").alias("first_id"), (F.count("*") - 1).alias("n_copies")
+        F.min(row).alias("first"), (F.count("*") - 1).alias("n_copies")
     )
-    copies = work.table("copies", copies)
-    firsts = sketches.join(copies.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    links = linked_texts(texts.dropDuplicates(["id"]), firsts, n, threshold, work)
-    placed = copies.join(links.withColumnRenamed("id", "first_id"), "first_id", "left")
-    own = sketches.select("id", "k1", "k2", F.col("buckets").isNull().alias("wordless"))
-    joined = own.join(placed, ["k1", "k2"], "left")
-    return joined.select(
-        F.col("id").alias(id_col),
-        F.when(F.col("id").isNull(), None)
-        .when(F.col("wordless"), F.col("id"))
-        .otherwise(F.coalesce("class", "first_id"))
-        .alias("class_id"),
+    copies = work.table("copies", copies.withColumn("key", F.col("first.key")))
+    firsts = sketches.join(copies.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    firsts = firsts.select(F.col("key").alias("id"), "n_bytes", "buckets", "sketch")
+    texts = texts.select(F.col("row.key").alias("id"), "text").dropDuplicates(["id"])
+    links = linked_texts(texts, firsts, n, threshold, work).withColumnRenamed("id", "key")
+    members = copies.select("key", "first").join(links, "key")
+    heads = members.groupBy("class").agg(F.min("first").alias("head"))
+    placed = copies.join(members.join(heads, "class").select("key", "head", "n_links"), "key", "left")
+    placed = placed.select("k1", "k2", F.coalesce("head", "first").alias("first"), "n_links", "n_copies")
+    own = sketches.select("id", "key", "k1", "k2", F.col("buckets").isNull().alias("wordless"))
+    return own.join(placed, ["k1", "k2"], "left").select(
+        "id",
+        "key",
+        F.when(F.col("id").isNull(), None).when(F.col("wordless"), row).otherwise(F.col("first")).alias("first"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("n_copies", F.lit(0)).alias("n_copies"),
     )
 
 
 def first_of_each_class(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest id of each class of near copies, and one row per id.
+    """``docs`` with only the first row of each class of near copies: the one with the smallest id.
 
+    Rows that share an id and differ in text are judged one by one; equal ones stay once.
     Rows with a null id all stay.
     """
-    first = join_similar(docs).where("class_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    placed = _placed(docs.select(F.col("doc_id").alias("id"), "text"), n=5, threshold=0.8, trees=20, depth=6, recall=0.999)
+    first = placed.where("first.id = id AND first.key = key").select(F.col("id").alias("doc_id"), F.col("key").alias("row_key"))
+    keyed = docs.withColumn("row_key", _row_key("doc_id", "text"))
+    kept = keyed.join(first.distinct(), ["doc_id", "row_key"], "left_semi").dropDuplicates(["doc_id", "row_key"])
+    return kept.drop("row_key").unionByName(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

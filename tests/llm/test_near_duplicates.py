@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cardseg.llm import similarity
-from cardseg.llm.near_duplicates import join_similar, near_duplicate_classes, prefix_length
+from cardseg.llm.near_duplicates import first_of_each_class, join_similar, near_duplicate_classes, prefix_length
 
 WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
 
@@ -76,3 +76,11 @@ def test_documents_table(spark, sf0001):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     got = near_duplicate_classes(spark, sf0001).collect()
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in got} == compared(docs)
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    text = lambda name, k=40: " ".join(f"{name}{i}" for i in range(k))
+    rows = [(1, text("a")), (2, text("b")), (2, text("c")), (2, text("a") + " end"), (3, text("c") + " end"), (2, text("b")), (2, text("b") + " end"), (2, None)]
+    got = first_of_each_class(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    kept = sorted(((r["doc_id"], (r["text"] or "").removesuffix(" end")) for r in got))
+    assert kept == [(1, text("a")), (2, ""), (2, text("b")), (2, text("c"))]
