@@ -33,8 +33,8 @@ def csv_options() -> dict[str, str]:
 
 
 def write_summaries_csv(df: DataFrame, path: str) -> None:
-    """Write an extract as one CSV file with a header, nulls as empty fields, ISO timestamps."""
-    df.coalesce(1).write.options(**csv_options(), emptyValue='""').csv(path)
+    """Write an extract as a folder of CSV files, each with the header, nulls as empty fields, ISO timestamps."""
+    df.write.options(**csv_options(), emptyValue='""').csv(path)
 
 
 def parse_summaries_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,13 @@ def test_values_round_trip_exactly(spark, tmp_path):
     )
 
 
+def test_every_partition_writes_its_own_file(spark, sf0001, tmp_path):
+    summaries = card_summaries(spark, sf0001)
+    write_summaries_csv(summaries.repartition(3), f"{tmp_path}/csv")
+    assert len(list(tmp_path.glob("csv/*.csv"))) == 3
+    assert sorted(map(str, load_csv_extract(spark, f"{tmp_path}/csv").collect())) == sorted(map(str, summaries.collect()))
+
+
 def test_segments_from_a_file_in_any_column_order(spark, sf0001, tmp_path):
     holders = segments.current_summaries_table(spark, sf0001).drop("extract_ts")
     write_summaries_csv(holders, f"{tmp_path}/plain")
