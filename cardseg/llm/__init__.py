@@ -13,4 +13,7 @@ out) and, at its end, the query that applies it to the tables of a data folder:
 * ``neighbours``: approximate nearest neighbours of vectors
 * ``main_text``: main text of web pages
 * ``passage_dedup``: drop passages that repeat, exactly or nearly, across documents
+* ``phrases``: phrases whose words belong together
+* ``divergence``: how far the sources of a language differ in their words
+* ``sharding``: shards of even size that few documents leave when shards are added
 """

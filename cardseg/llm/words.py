@@ -1,8 +1,9 @@
 """Words of many texts at once, as arrays.
 
-A word is a run of ASCII letters and digits and of all non-ASCII characters; A-Z count
-as a-z. The functions take an Arrow column of texts (as Spark hands it to a task) and
-work on its bytes with numpy: no Python object is made per word.
+A word is a run of ASCII letters and digits and of all non-ASCII characters, unless the
+caller names other characters; A-Z count as a-z. The functions take an Arrow column of
+texts (as Spark hands it to a task) and work on its bytes with numpy: no Python object is
+made per word.
 """
 
 from __future__ import annotations
@@ -37,17 +38,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    """A random value per word byte, equal for both cases of a letter; 0 for separators."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+EACH_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
+def byte_values(word: np.ndarray) -> np.ndarray:
+    """A random value per byte that ``word`` marks, equal for both cases of a letter; 0 for separators."""
+    values = EACH_BYTE.copy()
     byte = np.arange(256)
-    letters = (byte >= ord("A")) & (byte <= ord("Z"))
-    values[letters] = values[byte[letters] + 32]
-    word = letters | (byte >= 128) | ((byte >= ord("0")) & (byte <= ord("9"))) | ((byte >= ord("a")) & (byte <= ord("z")))
+    capitals = (byte >= ord("A")) & (byte <= ord("Z"))
+    values[capitals] = values[byte[capitals] + 32]
     return np.where(word, values, np.uint64(0))
 
 
-_VALUES = _byte_values()
+def word_bytes(digits: bool = True) -> np.ndarray:
+    """Which bytes make words: ASCII letters, all of non-ASCII characters and, if wanted, digits."""
+    byte = np.arange(256)
+    letters = ((byte | 32) >= ord("a")) & ((byte | 32) <= ord("z")) & (byte < 128)
+    return letters | (byte >= 128) | (digits & (byte >= ord("0")) & (byte <= ord("9")))
+
+
+_VALUES = byte_values(word_bytes())
 
 
 class _Powers:
@@ -81,17 +91,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """All words of ``texts``."""
+def split_words(texts: pa.Array | pa.ChunkedArray, byte_value: np.ndarray = _VALUES) -> Words:
+    """All words of ``texts``, made of the bytes that have a ``byte_value``."""
     data, offsets = text_bytes(texts)
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     at = 0
     while at < len(data):
         stop = min(at + BLOCK, len(data))
-        while stop < len(data) and _VALUES[data[stop]]:  # a block ends before a separator
-            following = np.flatnonzero(_VALUES[data[stop : stop + BLOCK]] == 0)
+        while stop < len(data) and byte_value[data[stop]]:  # a block ends before a separator
+            following = np.flatnonzero(byte_value[data[stop : stop + BLOCK]] == 0)
             stop = stop + int(following[0]) if len(following) else min(stop + BLOCK, len(data))
-        parts.append(_block_words(data[at:stop], at, offsets))
+        parts.append(_block_words(byte_value[data[at:stop]], at, offsets))
         at = stop
     hashes, starts, ends = (
         (np.concatenate(x) for x in zip(*parts))
@@ -101,21 +111,25 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
-def _block_words(block: np.ndarray, at: int, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    values = _VALUES[block]
-    inside = np.zeros(len(block) + 2, dtype=bool)
+def _block_words(values: np.ndarray, at: int, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inside = np.zeros(len(values) + 2, dtype=bool)
     inside[1:-1] = values != 0
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     # A text's end also ends its last word.
-    cuts = offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, at + len(block), "left")] - at
+    cuts = offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, at + len(values), "left")] - at
     opens[cuts] = inside[1:-1][cuts]
     closes[cuts - 1] = inside[1:-1][cuts - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _Powers.upto(len(block) + 1)
-    sums = np.zeros(len(block) + 1, dtype=np.uint64)
-    np.cumsum(values * up[: len(block)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), starts + at, ends + at
+    return run_hashes(values, starts, ends), starts + at, ends + at
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the ``values`` from each start to its end."""
+    up, down = _Powers.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def rolled(hashes: np.ndarray, n: int) -> np.ndarray:
