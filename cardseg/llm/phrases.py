@@ -83,13 +83,11 @@ def _edges(
         place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
         often = frequent[place] == hashes
     text = text_of[at:stop]
-    # Follow each edge word by word: a hash of it so far, and of the part that decides who keeps it.
+    # Follow each edge word by word: a hash of it, how far it reaches, and its first word that is not frequent.
     path = run = lang_hash[text]
-    node = np.zeros(size, dtype=np.uint64)
     reach = np.zeros(size, dtype=np.int8)
-    depth = np.full(size, LONGEST, dtype=np.int32)
+    depth = np.zeros(size, dtype=np.int8)
     inside = np.ones(size, dtype=bool)
-    undecided = inside
     for i in range(LONGEST):
         if i:
             following = np.zeros(size, dtype=bool)
@@ -99,10 +97,7 @@ def _edges(
         path = path * np.uint64(0x9E3779B97F4A7C17) + hashes[i : i + size]
         run = np.where(inside, path, run)
         reach += inside
-        node = np.where(undecided & inside, path, node)
-        decided = undecided & inside & ~often[i : i + size]
-        depth[decided] = i + 1
-        undecided = undecided & ~decided
+        depth[inside & (depth == 0) & ~often[i : i + size]] = i + 1
     # Equal edges side by side, those with the same first words near each other.
     place = (hashes[:size] >> np.uint64(42) << np.uint64(42)) | (hashes[1 : size + 1] >> np.uint64(43) << np.uint64(21))
     order = np.argsort(place | (run >> np.uint64(43)))
@@ -119,26 +114,21 @@ def _edges(
         pa.py_buffer(np.concatenate([[0], np.cumsum(end - begin)])),
         pa.py_buffer(_LOWER[data[_IN_WORD[data] != 0]]),
     )
-    parts = [strings.take(pa.array(kept + i, mask=reach[kept] <= i)) for i in range(LONGEST)]
-    nothing, blank, line_break = (pa.scalar(x, pa.large_string()) for x in ("", " ", "\n"))
-    edge = pc.binary_join_element_wise(*parts, nothing, blank, null_handling="skip")
-    edge = pc.binary_join_element_wise(langs.take(pa.array(text[kept])), edge, line_break)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(node[kept].view(np.int64)),
-            edge.cast(pa.string()),
-            pa.array(np.diff(np.append(starts, size)).astype(np.int64)),
-            pa.array(depth[kept]),
-        ],
-        names=["node", "edge", "n", "depth"],
-    )
+    nothing, blank, tab, line_break = (pa.scalar(x, pa.large_string()) for x in ("", " ", "\t", "\n"))
+    parts = [langs.take(pa.array(text[kept])), line_break]
+    for i in range(LONGEST):
+        parts.append(strings.take(pa.array(kept + i, mask=reach[kept] <= i)))
+        parts.append(pc.if_else(pa.array(depth[kept] == i + 1, mask=reach[kept] <= i), tab, blank))
+    edge = pc.binary_join_element_wise(*parts, nothing, null_handling="skip")
+    return pa.RecordBatch.from_arrays([edge.cast(pa.string()), pa.array(np.diff(np.append(starts, size)))], names=["edge", "n"])
 
 
 def graph_edges(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(node, edge, n, depth) of ``docs`` (lang, lang_hash, text), each slice of text added up.
+    """(edge, n) of ``docs`` (lang, lang_hash, text), each slice of text added up.
 
-    ``edge`` is the language and up to four words; edges of one ``node`` share their first
-    ``depth`` words or, where those are all very frequent, all words.
+    ``edge`` is the language, a line break and up to four words, each followed by a blank or,
+    if it is the first one that is not very frequent, by a tab. Edges are dealt by what stands
+    before the tab.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +145,7 @@ def graph_edges(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 stop = min(at + SLICE_WORDS, len(words.hashes))
                 yield _edges(words, linked, text_of, langs, lang_hash, frequent, at, stop)
 
-    return docs.mapInArrow(run, "node LONG, edge STRING, n LONG, depth INT")
+    return docs.mapInArrow(run, "edge STRING, n LONG")
 
 
 def phrase_counts(edges: DataFrame, min_count: int) -> DataFrame:
@@ -169,8 +159,9 @@ def phrase_counts(edges: DataFrame, min_count: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             data, offsets = text_bytes(batch.column("edge"))
-            weight, depth = (batch.column(c).to_numpy() for c in ("n", "depth"))
-            gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+            weight = batch.column("n").to_numpy()
+            gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\t")) | (data == ord("\n")))
+            tabs = np.cumsum(data[gaps] == ord("\t"))
             gap = np.searchsorted(gaps, offsets)
             for size in range(LONGEST + 1):
                 rows = np.flatnonzero(np.diff(gap) > size)
@@ -182,7 +173,9 @@ def phrase_counts(edges: DataFrame, min_count: int) -> DataFrame:
                 starts = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]]))
                 n = np.add.reduceat(weight[rows], starts)
                 # Runs cut by the batch, and those spread over tasks, are added up afterwards.
-                kept = (n >= min_count) | (size < depth[rows[starts]])
+                first = gap[rows[starts]]
+                spread = (tabs[first + size] == tabs[first]) & (size < LONGEST)
+                kept = (n >= min_count) | spread
                 kept[[0, -1]] = True
                 begin, length = begin[starts[kept]], (end - begin)[starts[kept]]
                 bounds = np.concatenate([[0], np.cumsum(length)])
@@ -190,8 +183,12 @@ def phrase_counts(edges: DataFrame, min_count: int) -> DataFrame:
                 paths = pa.LargeStringArray.from_buffers(len(length), pa.py_buffer(bounds), pa.py_buffer(text))
                 yield pa.RecordBatch.from_arrays([paths.cast(pa.string()), pa.array(n[kept])], names=["path", "n"])
 
-    sorted_edges = edges.repartition("node").sortWithinPartitions("edge").select("edge", "n", "depth")
-    counted = sorted_edges.mapInArrow(flows, "path STRING, n LONG").groupBy("path").agg(F.sum("n").alias("n"))
+    sorted_edges = edges.repartition(F.substring_index("edge", "\t", 1)).sortWithinPartitions("edge")
+    counted = (
+        sorted_edges.mapInArrow(flows, "path STRING, n LONG")
+        .groupBy(F.translate("path", "\t", " ").alias("path"))
+        .agg(F.sum("n").alias("n"))
+    )
     return counted.where((F.col("n") >= min_count) | ~F.contains("path", F.lit("\n")))
 
 

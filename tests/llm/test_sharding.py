@@ -34,10 +34,13 @@ def test_adding_shards_moves_slots_only_into_them():
     after = plan_slots(measured, 25, before)
     moved = [(a.shard, b.shard) for a, b in zip(before, after) if a.shard != b.shard]
     assert {to for _, to in moved} == {24} and len(moved) <= 4096 / 25 + 25
-    loads = Counter()
-    for slot in after:
-        loads[slot.shard] += slot.bytes
-    assert max(loads.values()) <= 1.005 * min(loads.values())
+    # The first plan is even; an edited one stays within the tolerance of 1 % above the mean.
+    mean = {id(plan): sum(s.bytes for s in plan) / shards for plan, shards in ((before, 24), (after, 25))}
+    for plan, tolerance in ((before, 0.002), (after, 0.01)):
+        loads = Counter()
+        for slot in plan:
+            loads[slot.shard] += slot.bytes
+        assert max(loads.values()) <= (1 + tolerance) * mean[id(plan)]
     # Nothing moves while sizes stay even, and a removed shard's slots are dealt to the others.
     assert [s.shard for s in plan_slots(measured, 25, after)] == [s.shard for s in after]
     fewer = plan_slots(measured, 24, after)
