@@ -2,128 +2,131 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
 aggregation buffer, which does not survive a billion-row extract. ``exact_quantiles``
-gets the same answer (linear interpolation at position p*(n-1)) in two global
-aggregates instead:
-
-1. a mergeable ``percentile_approx`` sketch brackets each target rank between two
-   values L and U;
-2. one scan counts the rows below L, equal to L and equal to U, and collects only
-   the values strictly between them, which the sketch's rank guarantee bounds to a
-   few per hundred thousand rows.
-
-The two neighbouring order statistics are then read off that short sorted band.
-If a bracket ever misses (the sketch's guarantee makes this rare), it is widened
-and retried; only after that does the one quantile fall back to Spark's exact
-``percentile``.
+gets the same answer (linear interpolation at position p*(n-1)) by counting. Each round
+takes two passes for all quantiles together:
+
+1. a mergeable sketch of fixed size proposes values close to the wanted ranks;
+2. the rows below and at each proposed value are counted, which shows whether it has a
+   wanted rank, and if not, between which two values the rank lies.
+
+The next round looks only there. Up to about 50,000 rows the sketch hits every rank, so one
+round is enough; each further round takes 10,000 times as many. Values never leave their
+tasks, and a proposal that is off costs a round, not the result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardseg.operators import fitting
+
 ACCURACY = 100_000
 MARGIN = 3.0 / ACCURACY
 
 
+@dataclass
+class _Gap:
+    """An open range of a column's values that holds wanted ranks, and how many rows lie before and in it."""
+
+    column: str
+    low: float | None
+    high: float | None
+    before: int
+    rows: int
+    ranks: set[int] = field(default_factory=set)
+
+    def proposals(self):
+        """Quantiles of the range that should have the wanted ranks or enclose them."""
+        x = F.col(self.column).cast("double")
+        inside = F.lit(True)
+        if self.low is not None:
+            inside = inside & (x > self.low)
+        if self.high is not None:
+            inside = inside & (x < self.high)
+        wanted = [(rank - self.before + 0.5) / self.rows for rank in sorted(self.ranks)]
+        around = [max(0.0, wanted[0] - MARGIN), *wanted, min(1.0, wanted[-1] + MARGIN)]
+        return F.percentile_approx(F.when(inside, x), around, ACCURACY)
+
+
+class _Counts:
+    """Rows below and at each of the given values of each column, for ``fitting.run``."""
+
+    where = None
+
+    def __init__(self, values: list[tuple[int, float]]):
+        self.values = values
+        self.result = None
+
+    def params(self):
+        return None if self.result is not None else self.values
+
+    @staticmethod
+    def kernel(values: list[tuple[int, float]], rows: np.ndarray) -> np.ndarray:
+        return np.array([[np.count_nonzero(rows[:, c] < v), np.count_nonzero(rows[:, c] == v)] for c, v in values]).ravel()
+
+    def update(self, sums) -> None:
+        self.result = np.asarray(sums).reshape(-1, 2).astype(np.int64)
+
+
 def exact_quantiles(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float], counts: dict[str, int] | None = None
 ) -> dict[tuple[str, float], float | None]:
-    """Exact quantile of each column at each probability, ignoring nulls.
+    """Exact quantile of each column at each probability, ignoring nulls; null for a column without values.
 
     ``counts`` (non-null values per column) saves a pass when the caller knows them.
-    A bracket that misses is widened tenfold and retried twice before the exact
-    ``percentile`` aggregate is used for that one quantile.
     """
     if counts is None:
-        row = df.agg(*[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
-        counts = {c: int(row[f"n_{i}"]) for i, c in enumerate(cols)}
-    out: dict[tuple[str, float], float | None] = {}
-    pending = [(c, p) for c in cols for p in probs]
-    for widen in (1.0, 10.0, 100.0):
-        if not pending:
-            break
-        found = _bracketed(df, pending, counts, widen)
-        out.update({t: v for t, v in found.items() if v is not _MISSED})
-        pending = [t for t, v in found.items() if v is _MISSED]
-    for c, p in pending:
-        out[(c, p)] = df.agg(F.percentile(F.col(c).cast("double"), F.lit(p))).first()[0]
-    return out
-
-
-_MISSED = object()
-
-
-def _bracketed(df: DataFrame, targets: list, counts: dict[str, int], widen: float) -> dict:
-    """One sketch pass and one band pass for ``targets``; ``_MISSED`` where the bracket missed."""
-    by_col: dict[str, list[float]] = {}
-    for c, p in targets:
-        by_col.setdefault(c, []).append(p)
-    aggs = []
-    for i, (c, ps) in enumerate(by_col.items()):
-        margin = widen * (MARGIN + 2.0 / max(counts[c], 1))
-        edges = [b for p in ps for b in (max(0.0, p - margin), min(1.0, p + margin))]
-        aggs.append(F.percentile_approx(F.col(c).cast("double"), edges, ACCURACY).alias(f"a_{i}"))
-    first = df.agg(*aggs).first()
-    bounds = {}
-    for i, (c, ps) in enumerate(by_col.items()):
-        vals = first[f"a_{i}"] or []
-        for j, p in enumerate(ps):
-            if vals:
-                bounds[(c, p)] = (vals[2 * j], vals[2 * j + 1])
-
-    band_aggs = []
-    for t, (c, p) in enumerate(targets):
-        if (c, p) not in bounds:
-            continue
-        lo, hi = bounds[(c, p)]
-        x = F.col(c).cast("double")
-        band_aggs += [
-            F.count_if(x < F.lit(lo)).alias(f"lt_{t}"),
-            F.count_if(x == F.lit(lo)).alias(f"eql_{t}"),
-            F.count_if((x == F.lit(hi)) & F.lit(hi != lo)).alias(f"equ_{t}"),
-            F.collect_list(F.when((x > F.lit(lo)) & (x < F.lit(hi)), x)).alias(f"in_{t}"),
-        ]
-    band = df.agg(*band_aggs).first() if band_aggs else None
-
-    out: dict = {}
-    for t, (c, p) in enumerate(targets):
-        n = counts[c]
-        if n == 0 or (c, p) not in bounds:
-            out[(c, p)] = None
-            continue
-        lo, hi = bounds[(c, p)]
-        pos = p * (n - 1)
-        r0 = math.floor(pos)
-        r1 = min(r0 + 1, n - 1)
-        start = band[f"lt_{t}"]
-        n_lo, n_hi = band[f"eql_{t}"], band[f"equ_{t}"]
-        inside = sorted(band[f"in_{t}"])
-
-        def at(rank: int):
-            r = rank - start
-            if r < 0:
-                return None
-            if r < n_lo:
-                return lo
-            r -= n_lo
-            if r < len(inside):
-                return inside[r]
-            r -= len(inside)
-            if r < n_hi:
-                return hi
+        counts = fitting.one_pass(df, [F.count(F.col(c)).alias(c) for c in cols]).asDict()
+    position = {(c, p): p * (counts[c] - 1) for c in cols for p in probs if counts[c]}
+    gaps = []
+    for (c, p), at in position.items():
+        ranks = {math.floor(at), min(math.floor(at) + 1, counts[c] - 1)}
+        gaps.append(_Gap(c, None, None, 0, counts[c], ranks))
+    values: dict[tuple[str, int], float] = {}
+    while gaps:
+        gaps = _narrowed(df, gaps, values)
+
+    def interpolated(c: str, p: float) -> float | None:
+        if (c, p) not in position:
             return None
-
-        v0, v1 = at(r0), at(r1)
-        if v0 is None or v1 is None:
-            out[(c, p)] = _MISSED
-            continue
-        frac = pos - r0
-        out[(c, p)] = v0 if frac == 0 or v0 == v1 else v0 + frac * (v1 - v0)
-    return out
+        at = position[(c, p)]
+        low, high = (values[(c, min(math.floor(at) + i, counts[c] - 1))] for i in (0, 1))
+        return low if low == high or at == math.floor(at) else low + (at - math.floor(at)) * (high - low)
+
+    return {(c, p): interpolated(c, p) for c in cols for p in probs}
+
+
+def _narrowed(df: DataFrame, gaps: list[_Gap], values: dict[tuple[str, int], float]) -> list[_Gap]:
+    """One round: add the ranks that were hit to ``values``, and return the smaller gaps of the others."""
+    proposed = fitting.one_pass(df, [gap.proposals().alias(f"p{i}") for i, gap in enumerate(gaps)])
+    columns = sorted({gap.column for gap in gaps})
+    by_column = {c: sorted({v for i, gap in enumerate(gaps) if gap.column == c for v in proposed[i]}) for c in columns}
+    counted = _Counts([(j, v) for j, c in enumerate(columns) for v in by_column[c]])
+    fitting.run(df, [counted], columns)
+    held = iter(counted.result.tolist())
+    known = {c: [(v, *next(held)) for v in by_column[c]] for c in columns}
+    left: dict[tuple, _Gap] = {}
+    for gap in gaps:
+        for rank in gap.ranks:
+            low, high, before, after = gap.low, gap.high, gap.before, gap.before + gap.rows
+            for value, below, equal in known[gap.column]:
+                if below <= rank < below + equal:
+                    values[(gap.column, rank)] = value
+                    break
+                if below + equal <= rank and below + equal >= before:
+                    low, before = value, below + equal
+                elif below > rank and below <= after:
+                    high, after = value, below
+            else:
+                smaller = _Gap(gap.column, low, high, before, after - before)
+                left.setdefault((gap.column, before), smaller).ranks.add(rank)
+    return list(left.values())
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

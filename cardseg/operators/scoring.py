@@ -9,6 +9,7 @@ join.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,11 +27,15 @@ class SegmentModel:
     features: tuple[str, ...]
     stds: tuple[float | None, ...]
     loadings: tuple[tuple[float, ...], ...]
-    centroids: tuple[tuple[float, float], ...]  # index = segment
+    # One per segment; a segment without any holder, far from all points, never takes one.
+    centroids: tuple[tuple[float, float], ...]
 
     @classmethod
-    def from_fit(cls, scaler, components, model: kmeans.KMeansModel, mapping: list[int]) -> "SegmentModel":
-        ordered = [None] * model.k
+    def from_fit(
+        cls, scaler, components, model: kmeans.KMeansModel, mapping: list[int], segments: int | None = None
+    ) -> "SegmentModel":
+        """The fitted clusters under the segment numbers that ``mapping`` gives them, out of ``segments``."""
+        ordered = [(math.inf, math.inf)] * (segments or model.k)
         for raw, seg in enumerate(mapping):
             ordered[seg] = model.centroids[raw]
         return cls(tuple(scaler.features), tuple(scaler.stds), tuple(components.loadings), tuple(tuple(c) for c in ordered))

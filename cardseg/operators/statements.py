@@ -63,3 +63,42 @@ def holder_statement_rollup(current: DataFrame) -> DataFrame:
         F.avg("closing_balance").alias("avg_balance"),
         F.try_divide(F.count_if(paid).cast("double"), F.count_if(eligible).cast("double")).alias("full_paid_share"),
     )
+
+
+def missed_minimum_payments(current: DataFrame) -> DataFrame:
+    """Holders who paid less than the minimum due: how often, and how many months in a row.
+
+    A payment is checked against the minimum due of the statement one calendar month
+    before; without that statement, or with nothing due on it, there is nothing to check.
+    Cycles end on the last day of a month. Returns only holders who missed a payment, with
+    ``checked`` and ``missed`` payments, the ``longest_run`` of missed ones in consecutive
+    months and ``missed_latest``, whether the latest statement is one of them.
+    """
+    by_holder = current.select("cust_id", "cycle_end", "minimum_due", "amount_paid").repartition("cust_id")
+    w = Window.partitionBy("cust_id").orderBy("cycle_end")
+    due = F.when(F.lag("cycle_end").over(w) == F.last_day(F.add_months("cycle_end", -1)), F.lag("minimum_due").over(w))
+    due = F.when(~F.isnan(due) & (due > 0), due)
+    judged = by_holder.select("cust_id", "cycle_end", "amount_paid", due.alias("due")).select(
+        "cust_id",
+        "cycle_end",
+        F.col("due").isNotNull().alias("checked"),
+        F.coalesce(F.col("amount_paid") < F.col("due"), F.lit(False)).alias("missed"),
+    )
+    # A missed payment follows the statement of the month before, so neighbours in time are
+    # consecutive months; every payment that was not missed starts a new run.
+    runs = judged.withColumn("run", F.count_if(~F.col("missed")).over(w))
+    per_run = runs.groupBy("cust_id", "run").agg(
+        F.count_if("checked").alias("checked"),
+        F.count_if("missed").alias("missed"),
+        F.max(F.struct("cycle_end", "missed")).alias("latest"),
+    )
+    return (
+        per_run.groupBy("cust_id")
+        .agg(
+            F.sum("checked").alias("checked"),
+            F.sum("missed").alias("missed"),
+            F.max("missed").alias("longest_run"),
+            F.max("latest")["missed"].alias("missed_latest"),
+        )
+        .where(F.col("missed") > 0)
+    )

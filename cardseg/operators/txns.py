@@ -22,6 +22,7 @@ from cardseg.functions.columns import (
     utc_day,
     utc_month,
 )
+from cardseg.session import materialize
 
 CLEAN_COLUMNS = ("txn_id", "cust_id", "txn_ts", "posted_ts", "kind", "amount", "merchant_id", "installments")
 MICROS_PER_HOUR = 3_600_000_000
@@ -213,8 +214,11 @@ def merchant_spend_by_segment(clean: DataFrame, merchants: DataFrame, segments:
 
 
 def top_merchants_per_segment(clean: DataFrame, merchants: DataFrame, segments: DataFrame, n: int = 10) -> DataFrame:
-    """The n merchants with the greatest net spend in each segment (ties by smaller id)."""
-    rows = spend_rows(clean, SPEND_KINDS + ("refund",))
+    """The n merchants with the greatest net spend in each segment (ties by smaller id).
+
+    Rows without a merchant take no rank.
+    """
+    rows = spend_rows(clean, SPEND_KINDS + ("refund",)).where(F.col("merchant_id").isNotNull())
     per_holder = rows.groupBy("cust_id", "merchant_id").agg(
         F.sum("amount").alias("net_spend"), F.count(F.lit(1)).alias("txns")
     )
@@ -223,7 +227,7 @@ def top_merchants_per_segment(clean: DataFrame, merchants: DataFrame, segments:
         F.sum("net_spend").alias("net_spend"), F.sum("txns").cast("bigint").alias("txns")
     )
     # One row per segment and merchant: a partition holds at most the merchant count, which is fixed.
-    order = Window.partitionBy("segment").orderBy(F.col("net_spend").desc(), F.col("merchant_id").asc_nulls_last())
+    order = Window.partitionBy("segment").orderBy(F.col("net_spend").desc(), F.col("merchant_id"))
     top = per_merchant.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
     names = merchants.select("merchant_id", F.trim("merchant_name").alias("merchant_name"))
     return top.join(names, on="merchant_id", how="left").select(
@@ -231,5 +235,50 @@ def top_merchants_per_segment(clean: DataFrame, merchants: DataFrame, segments:
     )
 
 
+def category_affinity(clean: DataFrame, merchants: DataFrame, segments: DataFrame) -> DataFrame:
+    """How often holders of a segment buy in both of two merchant categories.
+
+    Purchases of any amount count, of holders with a segment, at merchants with a category.
+    ``support`` is the share of the segment's buying holders who use both categories, and
+    ``lift`` how many times more that is than if the two were used independently. A holder's
+    distinct categories are found first, so pairs grow with the categories, not the purchases.
+    """
+    category = F.col("category")
+    bought = _with_merchant(spend_rows(clean), merchants, ["category"]).where(category.isNotNull())
+    holders = bought.groupBy("cust_id").agg(F.sort_array(F.collect_set("category")).alias("used"))
+    holders = holders.join(segments.select(F.col("CUST_ID").alias("cust_id"), "segment"), on="cust_id")
+    # Every holder counts once for itself, for each category, and for each two of them.
+    after = lambda a, i: F.transform(
+        F.slice("used", i + 2, F.size("used") - i - 1), lambda b: F.struct(a.alias("category_a"), b.alias("category_b"))
+    )
+    none = F.lit(None).cast("string")
+    alone = F.transform("used", lambda a: F.struct(a.alias("category_a"), none.alias("category_b")))
+    itself = F.array(F.struct(none.alias("category_a"), none.alias("category_b")))
+    counted = F.concat(itself, alone, F.flatten(F.transform("used", after)))
+    # At most the square of the number of categories per segment.
+    counts = materialize(
+        holders.select("segment", F.inline(counted)).groupBy("segment", "category_a", "category_b").agg(F.count("*").alias("n"))
+    )
+    all_holders = counts.where("category_a IS NULL").select("segment", F.col("n").alias("holders"))
+    users = counts.where("category_a IS NOT NULL AND category_b IS NULL")
+    users_a = users.select("segment", "category_a", F.col("n").alias("users_a"))
+    users_b = users.select("segment", F.col("category_a").alias("category_b"), F.col("n").alias("users_b"))
+    pairs = counts.where("category_b IS NOT NULL").withColumnRenamed("n", "holders_both")
+    both, n = F.col("holders_both").cast("double"), F.col("holders")
+    return (
+        pairs.join(all_holders, "segment")
+        .join(users_a, ["segment", "category_a"])
+        .join(users_b, ["segment", "category_b"])
+        .select(
+            "segment",
+            "category_a",
+            "category_b",
+            "holders_both",
+            (both / n).alias("support"),
+            (both * n / (F.col("users_a").cast("double") * F.col("users_b"))).alias("lift"),
+        )
+    )
+
+
 def posting_date(ts: str = "posted_ts") -> Column:
     return utc_day(ts)

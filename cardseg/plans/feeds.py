@@ -93,9 +93,9 @@ SUMMARY_TXN_RECONCILIATION_SQL = f"""
 WITH e AS (SELECT CUST_ID, PURCHASES FROM ({segments.CURRENT_SUMMARIES_SQL}) c),
 f AS ({HOLDER_TXN_ROLLUP_SQL})
 SELECT coalesce(e.CUST_ID, f.cust_id) AS CUST_ID, e.PURCHASES AS extract_purchases, f.purchases AS feed_purchases,
-  f.purchases - e.PURCHASES AS diff,
+  (round(f.purchases * 100) - round(e.PURCHASES * 100)) / 100 AS diff,
   CASE WHEN f.cust_id IS NULL THEN 'extract_only' WHEN e.CUST_ID IS NULL THEN 'feed_only'
-       WHEN abs(f.purchases - e.PURCHASES) <= 0.01 THEN 'match' ELSE 'mismatch' END AS status
+       WHEN abs(round(f.purchases * 100) - round(e.PURCHASES * 100)) <= 1 THEN 'match' ELSE 'mismatch' END AS status
 FROM e FULL OUTER JOIN f ON e.CUST_ID = f.cust_id
 """
 
@@ -204,6 +204,18 @@ def top_merchants_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_affinity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merchant categories the same holders use, within each segment."""
+    return txns.category_affinity(_window_feed(spark, data_dir), tables.merchants(spark, data_dir), _segments(spark, data_dir))
+
+
+def missed_minimum_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders who paid less than the minimum due, with their segment (null if they have none)."""
+    missed = stmt_ops.missed_minimum_payments(stmt_ops.current_statements(tables.statements(spark, data_dir)))
+    found = _segments(spark, data_dir).select(F.col(KEY).alias("cust_id"), "segment")
+    return missed.join(found, "cust_id", "left")
+
+
 def merchant_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_ops.merchant_name_keys(tables.merchants(spark, data_dir))
 
@@ -229,7 +241,10 @@ def card_accounts_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_txn_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered purchase totals against totals rebuilt from the feed, per holder in either."""
+    """Delivered purchase totals against totals rebuilt from the feed, per holder in either.
+
+    Totals are compared in whole cents, so a difference of one cent is a match at any size.
+    """
     extract = summaries.current_summaries(tables.card_summaries(spark, data_dir)).select(
         F.col(KEY).alias("_k1"), F.col("PURCHASES").alias("extract_purchases")
     )
@@ -237,15 +252,15 @@ def summary_txn_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cust_id").alias("_k2"), F.col("purchases").alias("feed_purchases")
     )
     both = extract.join(feed, F.col("_k1") == F.col("_k2"), "full_outer")
-    diff = F.col("feed_purchases") - F.col("extract_purchases")
+    cents = F.round(F.col("feed_purchases") * 100) - F.round(F.col("extract_purchases") * 100)
     status = (
         F.when(F.col("_k2").isNull(), "extract_only")
         .when(F.col("_k1").isNull(), "feed_only")
-        .when(F.abs(diff) <= 0.01, "match")
+        .when(F.abs(cents) <= 1, "match")
         .otherwise("mismatch")
     )
     return both.select(
-        F.coalesce("_k1", "_k2").alias(KEY), "extract_purchases", "feed_purchases", diff.alias("diff"), status.alias("status")
+        F.coalesce("_k1", "_k2").alias(KEY), "extract_purchases", "feed_purchases", (cents / 100).alias("diff"), status.alias("status")
     )
 
 

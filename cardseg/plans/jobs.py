@@ -97,8 +97,9 @@ def load_model(saved: DataFrame) -> SegmentModel:
 
 
 def saved_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> SegmentModel:
-    """The model saved for this data folder and cutoff; fitted only if there is none yet."""
-    key = hashlib.sha256(f"{data_dir.rstrip('/')}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
+    """The model saved for this data folder, its extract as it is now, and the cutoff; fitted only if there is none yet."""
+    state = tables.table_state(spark, data_dir, "card_summaries")
+    key = hashlib.sha256(f"{data_dir.rstrip('/')}|{state}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
     name = f"saved_model_{key}"
     saved = _table(spark, name).read()
     if saved is None:

@@ -4,7 +4,10 @@ Columns are matched by the names in the header, in any order; ``extract_ts`` may
 missing. The file is read under the declared types (no inference), in permissive mode
 with a corrupt-record column: a line with a non-numeric token in a numeric column or a
 wrong field count is set aside with its text instead of failing the job or turning into
-nulls. Values come back exactly: spaces stay, and an empty text is not a null.
+nulls. Values come back exactly: spaces and line breaks stay, and an empty text is not a null.
+
+A quoted value may span lines, so a file can't be cut between tasks: each file is read by
+one task. Deliver a large extract as a folder of part files, which are read in parallel.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ def csv_options() -> dict[str, str]:
         "nullValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "multiLine": "true",
+        "lineSep": "\n",
     }
 
 

@@ -60,6 +60,21 @@ STATEMENTS = T.StructType(
     ]
 )
 
+# The holder summary at each month end: the extract's columns and the date they stand for.
+SUMMARY_SNAPSHOTS = T.StructType(
+    [CARD_SUMMARIES["CUST_ID"], T.StructField("snapshot_date", T.DateType())]
+    + [f for f in CARD_SUMMARIES.fields if f.name != "CUST_ID"]
+)
+
+HOLDER_REVIEWS = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("cust_id", T.StringType()),
+        T.StructField("spend_group", T.StringType()),
+        T.StructField("reviewed_ts", T.TimestampType()),
+    ]
+)
+
 MERCHANTS = T.StructType(
     [
         T.StructField("merchant_id", T.LongType()),
@@ -97,6 +112,8 @@ BY_NAME = {
     "card_txns": CARD_TXNS,
     "statements": STATEMENTS,
     "merchants": MERCHANTS,
+    "summary_snapshots": SUMMARY_SNAPSHOTS,
+    "holder_reviews": HOLDER_REVIEWS,
     "customer": CUSTOMER,
     "orders": ORDERS,
 }

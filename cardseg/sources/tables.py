@@ -8,6 +8,7 @@ filters into the scan without a schema-inference pass.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardseg.sources import schemas
 
@@ -23,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fingerprint of the table's files: it changes when one is added, removed or replaced.
+
+    Names, sizes and times are listed by Spark; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return ":".join(map(str, state))
+
+
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """Folder and file pattern to stream table ``name`` from, be it one file or a folder of part files."""
     path = table_path(data_dir, name)

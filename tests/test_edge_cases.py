@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardseg import FEATURES
-from cardseg.operators import evaluate, fitting, gmm, kmeans, silhouette, summaries
+from cardseg.operators import evaluate, fitting, gmm, kmeans, quantiles, silhouette, summaries
 from cardseg.operators.features import Components, Scaler, feature_moments, scale_features
 from cardseg.operators.quantiles import exact_quantiles
 from cardseg.operators.merchants import normalise_name
@@ -160,6 +160,19 @@ def test_exact_quantiles_with_ties(spark):
         assert got[("x", p)] == pytest.approx(np.quantile(values, p), rel=1e-12)
 
 
+def test_exact_quantiles_from_rough_proposals(spark, monkeypatch):
+    """With a sketch of a few values the ranks are found in several rounds, and are the same."""
+    monkeypatch.setattr(quantiles, "ACCURACY", 10)
+    monkeypatch.setattr(quantiles, "MARGIN", 0.01)
+    rng = np.random.default_rng(8)
+    values = np.concatenate([np.full(2000, 3.0), rng.normal(3, 1, 3000), [1e300, -1e300]])
+    df = spark.createDataFrame([(float(v), None) for v in values] + [(None, None)], "x DOUBLE, y DOUBLE").repartition(3)
+    probs = [0.0, 0.25, 1 / 3, 0.5, 2 / 3, 1.0]
+    got = exact_quantiles(df, ["x", "y"], probs)
+    assert all(got[("y", p)] is None for p in probs)
+    assert [got[("x", p)] for p in probs] == [pytest.approx(np.quantile(values, p), rel=1e-12) for p in probs]
+
+
 def test_split_is_stable_and_independent(spark):
     df = spark.createDataFrame([(f"C{i}",) for i in range(1000)], "CUST_ID STRING")
     one = {r[0]: r[1] for r in evaluate.train_test_split(df).collect()}

@@ -7,6 +7,8 @@ import pytest
 from cardseg import FEATURES, KEY
 from cardseg.plans import feeds, jobs, segments, streams
 from cardseg.plans.extracts import load_csv_extract, segment_csv_extract
+from cardseg.plans.tables import PublishedTable
+from cardseg.session import shared_dir
 from cardseg.sources.csv import write_summaries_csv
 from cardseg.sources.schemas import CARD_SUMMARIES
 from cardseg.sources.tables import card_summaries, card_txns
@@ -16,12 +18,24 @@ def test_values_round_trip_exactly(spark, tmp_path):
     stamp = dt.datetime(2027, 1, 2, 3, 4, 5, 678901)
     row = lambda key, v: (key, *[v] * 10, 1, 2, *[v] * 4, 6, stamp)
     rows = [row(" C 1 ", 0.1), row("", -1e-300), row('a,"b"', None), row("C2", float("inf"))]
+    rows += [row("a\nb", 1.5), row('two\n\n"lines"\r\n', 2.5), row("\n", None)]
     write_summaries_csv(spark.createDataFrame(rows, CARD_SUMMARIES), f"{tmp_path}/csv")
     assert sorted(map(str, load_csv_extract(spark, f"{tmp_path}/csv").collect())) == sorted(
         map(str, spark.createDataFrame(rows, CARD_SUMMARIES).collect())
     )
 
 
+def test_a_bad_line_spoils_no_other(spark, tmp_path):
+    # Made-up delivery lines for the test: the first and the last are good.
+    names = ",".join(f.name for f in CARD_SUMMARIES.fields)
+    good = lambda key: ",".join([key, *["1.5"] * 10, "2", "3", *["4.0"] * 4, "12", "2027-01-02T01:00:00.000000Z"])
+    lines = [names, good('"line one\nline two"'), good("C2").replace("1.5", "n/a", 1), "C3,1.5", good("C4")]
+    (tmp_path / "extract.csv").write_text("\n".join(lines) + "\n")
+    assert [r[KEY] for r in load_csv_extract(spark, f"{tmp_path}/extract.csv").collect()] == ["line one\nline two", "C4"]
+    rejected = PublishedTable(spark, f"{shared_dir(spark)}/cardseg/tables/csv_quarantine").read()
+    assert sorted(r["line"].strip() for r in rejected.collect()) == sorted(lines[2:4])
+
+
 def test_every_partition_writes_its_own_file(spark, sf0001, tmp_path):
     summaries = card_summaries(spark, sf0001)
     write_summaries_csv(summaries.repartition(3), f"{tmp_path}/csv")

@@ -215,11 +215,11 @@ def test_spend_by_segment_queries(spark, sf001, base):
         assert g[0] == pytest.approx(spend) and (g[1], g[2]) == (txns, holders)
     top = con.execute(
         f"SELECT segment, t.merchant_id, sum(amount) AS net FROM {clean} t JOIN segs ON t.cust_id = segs.CUST_ID "
-        f"WHERE {window} AND kind IN ('purchase', 'installment_purchase', 'refund') GROUP BY ALL"
+        f"WHERE {window} AND kind IN ('purchase', 'installment_purchase', 'refund') AND t.merchant_id IS NOT NULL GROUP BY ALL"
     ).fetchall()
     got = feeds.top_merchants_per_segment(spark, sf001).collect()
     for seg in range(3):
-        ranked = sorted((r for r in top if r[0] == seg), key=lambda r: (-r[2], r[1] is None, r[1]))[:10]
+        ranked = sorted((r for r in top if r[0] == seg), key=lambda r: (-r[2], r[1]))[:10]
         mine = sorted((r for r in got if r["segment"] == seg), key=lambda r: r["rank"])
         assert [r["merchant_id"] for r in mine] == [r[1] for r in ranked]
 
@@ -305,6 +305,37 @@ def test_scaled_features_have_unit_deviation(spark, sf001):
     assert all(r["s"] == pytest.approx(1.0, abs=1e-9) or r["s"] == 0.0 for r in stds)
 
 
+def test_high_balance_low_spend(spark, sf001, base):
+    balance, purchases = col(base, "BALANCE"), col(base, "PURCHASES")
+    kept = (balance >= np.quantile(balance, 2 / 3)) & (purchases <= np.quantile(purchases, 1 / 3))
+    want = {k: (s, b, p) for k, s, b, p, keep in zip(base["keys"], base["seg"], balance, purchases, kept) if keep}
+    assert {r[0]: tuple(r)[1:] for r in segments.high_balance_low_spend(spark, sf001).collect()} == want and want
+
+
+def test_choose_k(spark, sf001, base):
+    """Both picks from fits and scores made here, pair by pair for the silhouette."""
+    pts = base["pts"]
+    distance = ((pts[:, None] - pts) ** 2).sum(axis=2)
+    silhouette, cost = {}, {}
+    for k in range(2, 10):
+        _, labels, squared = ref.lloyd(pts, base["keys"], k, 0)
+        cost[k] = squared.sum()
+        held = np.eye(k)[labels]
+        sizes = held.sum(axis=0)
+        to = distance @ held
+        own = to[np.arange(len(pts)), labels] / np.maximum(sizes[labels] - 1, 1)
+        mean = to / np.maximum(sizes, 1)
+        mean[:, sizes == 0] = np.inf
+        mean[np.arange(len(pts)), labels] = np.inf
+        other = mean.min(axis=1)
+        silhouette[k] = np.where(sizes[labels] > 1, (other - own) / np.maximum(own, other), 0.0).mean()
+    bend = {k: cost[k - 1] - 2 * cost[k] + cost[k + 1] for k in range(3, 9)}
+    got = {r["method"]: (r["k"], r["score"]) for r in segments.choose_k(spark, sf001).collect()}
+    for method, scores in (("silhouette", silhouette), ("elbow", bend)):
+        best = max(scores, key=lambda k: (scores[k], -k))
+        assert got[method] == (best, pytest.approx(scores[best], rel=1e-6))
+
+
 def test_choose_segment_count_flags(spark, sf001):
     rows = jobs.choose_segment_count(spark, sf001).collect()
     assert sorted(r["k"] for r in rows) == list(range(2, 10))
