@@ -9,7 +9,8 @@ What then still repeats word for word, inside longer paragraphs or over line bre
 as runs of words (see ``repeated_runs``) and cut out of all documents but the first.
 
 Exact copies are collapsed before any comparison, so a notice that stands in a third of
-all documents is compared once.
+all documents is compared once. Until then paragraphs are known by their hashes and
+signatures; only the texts of those that collide are read again.
 """
 
 from __future__ import annotations
@@ -78,20 +79,19 @@ def drop_repeated_passages(
     # A paragraph of that many words has at least a separator between every two of them.
     lines = lines.where((F.length("text") >= 2 * min_words - 1) & F.col("doc").isNotNull())
     bands, rows = tuned_bands(threshold, recall)
-    place = F.struct("doc", "row", "pos", "text").alias("place")
+    lines = lines.select("doc", "row", "pos", F.xxhash64("text").alias("line"), "text")
+    place = F.struct("doc", "row", "pos", "line").alias("place")
     passages = sketched(lines.select(place, "text"), n, SIGNATURE, lambda s: _banded(s, bands, rows), "place", "text", min_words)
-    passages = work.table(
-        "passages",
-        passages.where("buckets IS NOT NULL").select("id.*", "k1", "n_bytes", "buckets", "sketch"),
-    )
-    distinct = passages.select(F.col("k1").alias("id"), "text", "n_bytes", "buckets", "sketch").dropDuplicates(["id"])
+    passages = work.table("passages", passages.where("buckets IS NOT NULL").select("id.*", "n_bytes", "buckets", "sketch"))
+    distinct = passages.select(F.col("line").alias("id"), "n_bytes", "buckets", "sketch").dropDuplicates(["id"])
     distinct = work.table("distinct", distinct)
-    places = work.table("places", passages.select("doc", "row", "pos", "k1"))
+    places = work.table("places", passages.select("doc", "row", "pos", "line"))
     work.drop("passages")
-    links = linked_texts(distinct.select("id", "text"), distinct.drop("text"), n, threshold, work)
-    clusters = work.table("clusters", links.select(F.col("id").alias("k1"), "class"))
-    found = places.join(clusters, "k1", "left")
-    found = found.select("doc", "row", "pos", F.coalesce("class", "k1").alias("class"))
+    texts = lines.select(F.col("line").alias("id"), "text")
+    links = linked_texts(texts, distinct, n, threshold, work, repeated=True)
+    clusters = work.table("clusters", links.select(F.col("id").alias("line"), "class"))
+    found = places.join(clusters, "line", "left")
+    found = found.select("doc", "row", "pos", F.coalesce("class", "line").alias("class"))
     repeated = found.groupBy("class").agg(F.min("doc").alias("kept_in"), F.max("doc").alias("last")).where("kept_in < last")
     dropped = (
         found.join(repeated, "class")

@@ -262,11 +262,13 @@ def _verified(members: DataFrame, n: int, threshold: float) -> DataFrame:
     return dealt.mapInArrow(run, "id LONG, linked_to LONG, n_links LONG")
 
 
-def linked_texts(texts: DataFrame, sketches: DataFrame, n: int, threshold: float, work: Workspace) -> DataFrame:
+def linked_texts(
+    texts: DataFrame, sketches: DataFrame, n: int, threshold: float, work: Workspace, repeated: bool = False
+) -> DataFrame:
     """(id, class, n_links) of every text that is linked to another one.
 
     ``sketches`` are as from :func:`sketched`, one row per id; ``texts`` has (id, text) and may
-    have more rows. Two texts are linked if the Jaccard similarity of their shingles is at
+    have more ids, and with ``repeated`` several rows per id. Two texts are linked if the Jaccard similarity of their shingles is at
     least ``threshold``; a class holds all that are linked, also over others, and is named by
     its smallest id.
     """
@@ -277,7 +279,8 @@ def linked_texts(texts: DataFrame, sketches: DataFrame, n: int, threshold: float
     sized = loose.select(F.col("node").alias("id"), F.col("component").alias("loose")).join(
         sketches.select("id", "n_bytes"), "id"
     )
-    found = work.table("verified", _verified(sized.join(texts, "id"), n, threshold))
+    members = sized.join(texts, "id")
+    found = work.table("verified", _verified(members.dropDuplicates(["id"]) if repeated else members, n, threshold))
     classes = components(found.select(F.col("id").alias("a"), F.col("linked_to").alias("b")), work, "classes")
     return (
         found.groupBy("id")
