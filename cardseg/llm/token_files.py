@@ -22,7 +22,7 @@ import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,10 @@ PARTS_SCHEMA = (
 GROUP_CHARS = 1 << 21
 
 
-# Pieces whose ids a worker remembers: about 200 MB.
+# Pieces whose ids a worker remembers while it runs a task, about 200 MB, and from one task to
+# the next, when other jobs need the memory.
 KNOWN_PIECES = 1_000_000
+KEPT_PIECES = 100_000
 
 
 class Encoder:
@@ -80,6 +82,13 @@ class Encoder:
         self.ids = np.empty(1 << 16, dtype=np.uint32)  # of all known pieces, one after the other
         self.ends = np.zeros(1, dtype=np.int64)
 
+    def trim(self) -> None:
+        """Keep the pieces that came first, which are the most frequent ones, and free the others."""
+        kept = min(len(self.known), KEPT_PIECES)
+        self.known = dict(islice(self.known.items(), kept))
+        self.ends = self.ends[: kept + 1].copy()
+        self.ids = self.ids[: max(1 << 16, int(self.ends[-1]))].copy()
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the number of ids per text."""
         texts = pc.replace_substring_regex(texts, self.after_letter, r"\1 \2")
@@ -182,6 +191,7 @@ def write_token_files(
             for stream in streams.values():
                 stream.close()
             row = {"part": part, "name": name, "width": width, "docs": docs, "null_ids": null_ids, "tokens": tokens}
+            encoder.trim()
             yield pa.RecordBatch.from_pylist([row], schema=written)
 
     written = pa.schema([("part", pa.int32()), ("name", pa.string()), ("width", pa.int32())])
