@@ -93,7 +93,10 @@ class Page:
             self.pieces.append((stack[-1], block, html.unescape(source[at:]), links > 0))
 
     def _article(self) -> int:
-        """The longest article element, or the main element if that has far more text; 0 without both."""
+        """The longest article element, or the main element if that has far more text.
+
+        Without both, the innermost element that is named like an article and has the most text; or 0.
+        """
         size, inside, longest = np.zeros(len(self.tag)), [t == "article" for t in self.tag], {"article": 0, "main": 0}
         for node, _, text, _ in self.pieces:
             size[node] += len(text.strip())
@@ -105,14 +108,18 @@ class Page:
                 longest[self.tag[i]] = i
             inside[i] |= inside[self.parent[i]]
         article, main = longest["article"], longest["main"]
+        if not article and not main:
+            named = [i for i in range(1, len(size)) if self.words[i] & ARTICLE_WORDS and not self.words[i] & OTHER_WORDS]
+            most = max((size[i] for i in named), default=0)
+            return max((i for i in named if 2 * size[i] > most), default=0)
         return article if article and 2 * size[article] >= size[main] else main
 
     def named(self) -> tuple[np.ndarray, np.ndarray]:
         """Which nodes call themselves an article, and which something else."""
         article = [t in ARTICLE_TAGS or (not w & OTHER_WORDS and bool(w & ARTICLE_WORDS)) for t, w in zip(self.tag, self.words)]
         other = [t in OTHER_TAGS or bool(w & OTHER_WORDS) for t, w in zip(self.tag, self.words)]
-        around = self.parent[self._article()]
-        while around:  # "page has-sidebar" names what the page has, not what the article is
+        around = self._article()
+        while around:  # "page has-sidebar" and "post allow-comments" name what the page has, not what the article is
             other[around] &= self.tag[around] in OTHER_TAGS - {"form"}
             around = self.parent[around]
         return np.array(article), np.array(other)

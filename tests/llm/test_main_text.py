@@ -50,6 +50,10 @@ def test_wrappers_named_after_surroundings(spark, sf001):
         for name in ("has-sidebar", "no-sidebar", "header-fixed", "plain")
         for tag in ("article", "main")
     ]
+    named = f"<div class='post'>{story}</div>"
+    pages.append(f"<body><div class='layout has-sidebar'>{named}{aside}</div><footer>Imprint</footer></body>")
+    pages.append(f"<body><form action='/'><div class='page'>{named}{aside}</div><footer>Imprint</footer></form></body>")
+    pages.append(f"<body><div class='page'><article class='post allow-comments'>{story}</article>{aside}</div></body>")
     pages.append(f"<body><main><div class='with-sidebar'><article>{story}</article>{aside}</div></main></body>")
     got = extract_main_text(spark.createDataFrame([(p,) for p in pages], "html STRING"), trees).collect()
     assert [r["text"] for r in got] == [f"Title {para}{para}".strip()] * len(pages)
