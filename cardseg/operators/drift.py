@@ -38,6 +38,25 @@ def segment_shares(complete: DataFrame, model: SegmentModel) -> DataFrame:
     )
 
 
+def segment_periods(scored: DataFrame) -> DataFrame:
+    """How long each holder stayed in a segment: one row per unbroken run of snapshots.
+
+    ``scored`` has one row per holder and date. A date of the calendar, which has every date
+    with any row, ends a run if the holder has no row there.
+    """
+    dates = [r[0] for r in scored.select(DATE).distinct().orderBy(DATE).collect()]  # one row per date
+    calendar = [(day, i) for i, day in enumerate(dates)]
+    places = F.broadcast(scored.sparkSession.createDataFrame(calendar, f"{DATE} DATE, place INT"))
+    by_date = Window.partitionBy(KEY).orderBy(DATE)
+    same = (F.lag("segment").over(by_date) == F.col("segment")) & (F.lag("place").over(by_date) == F.col("place") - 1)
+    placed = scored.select(KEY, DATE, "segment").join(places, DATE)
+    starts = placed.withColumn("starts", ~F.coalesce(same, F.lit(False)))
+    runs = starts.withColumn("run", F.count_if("starts").over(by_date))
+    return runs.groupBy(KEY, "run", "segment").agg(
+        F.min(DATE).alias("valid_from"), F.max(DATE).alias("valid_to"), F.count("*").alias("snapshots")
+    ).select(KEY, "segment", "valid_from", "valid_to", "snapshots", (F.col("valid_to") == F.lit(dates[-1] if dates else None)).alias("is_current"))
+
+
 def feature_drift(baseline: DataFrame, complete: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per date and feature, how far the holders are from ``baseline``.
 

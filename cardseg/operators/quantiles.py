@@ -102,6 +102,15 @@ def exact_quantiles(
     return {(c, p): interpolated(c, p) for c in cols for p in probs}
 
 
+def values_at_ranks(df: DataFrame, ranks: dict[str, Sequence[int]], rows: int) -> dict[tuple[str, int], float]:
+    """The value at each rank (from 0) of each column of ``df``, which has ``rows`` rows and no nulls."""
+    gaps = [_Gap(c, None, None, 0, rows, {rank}) for c, wanted in ranks.items() for rank in sorted(set(wanted))]
+    values: dict[tuple[str, int], float] = {}
+    while gaps:
+        gaps = _narrowed(df, gaps, values)
+    return values
+
+
 def _narrowed(df: DataFrame, gaps: list[_Gap], values: dict[tuple[str, int], float]) -> list[_Gap]:
     """One round: add the ranks that were hit to ``values``, and return the smaller gaps of the others."""
     proposed = fitting.one_pass(df, [gap.proposals().alias(f"p{i}") for i, gap in enumerate(gaps)])

@@ -65,25 +65,36 @@ def holder_statement_rollup(current: DataFrame) -> DataFrame:
     )
 
 
-def missed_minimum_payments(current: DataFrame) -> DataFrame:
-    """Holders who paid less than the minimum due: how often, and how many months in a row.
+def judged_payments(current: DataFrame, *keep: str) -> DataFrame:
+    """Every statement with the minimum ``due`` before it, and whether its payment was ``checked`` and ``missed``.
 
     A payment is checked against the minimum due of the statement one calendar month
     before; without that statement, or with nothing due on it, there is nothing to check.
-    Cycles end on the last day of a month. Returns only holders who missed a payment, with
-    ``checked`` and ``missed`` payments, the ``longest_run`` of missed ones in consecutive
-    months and ``missed_latest``, whether the latest statement is one of them.
+    Cycles end on the last day of a month. A holder's statements stay in one task.
     """
-    by_holder = current.select("cust_id", "cycle_end", "minimum_due", "amount_paid").repartition("cust_id")
+    by_holder = current.select("cust_id", "cycle_end", "minimum_due", "amount_paid", *keep).repartition("cust_id")
     w = Window.partitionBy("cust_id").orderBy("cycle_end")
     due = F.when(F.lag("cycle_end").over(w) == F.last_day(F.add_months("cycle_end", -1)), F.lag("minimum_due").over(w))
     due = F.when(~F.isnan(due) & (due > 0), due)
-    judged = by_holder.select("cust_id", "cycle_end", "amount_paid", due.alias("due")).select(
+    return by_holder.select("cust_id", "cycle_end", "amount_paid", due.alias("due"), *keep).select(
         "cust_id",
         "cycle_end",
+        "due",
         F.col("due").isNotNull().alias("checked"),
         F.coalesce(F.col("amount_paid") < F.col("due"), F.lit(False)).alias("missed"),
+        *keep,
     )
+
+
+def missed_minimum_payments(current: DataFrame) -> DataFrame:
+    """Holders who paid less than the minimum due: how often, and how many months in a row.
+
+    Payments are judged as in ``judged_payments``. Returns only holders who missed one, with
+    ``checked`` and ``missed`` payments, the ``longest_run`` of missed ones in consecutive
+    months and ``missed_latest``, whether the latest statement is one of them.
+    """
+    w = Window.partitionBy("cust_id").orderBy("cycle_end")
+    judged = judged_payments(current)
     # A missed payment follows the statement of the month before, so neighbours in time are
     # consecutive months; every payment that was not missed starts a new run.
     runs = judged.withColumn("run", F.count_if(~F.col("missed")).over(w))

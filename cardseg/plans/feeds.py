@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardseg import KEY
-from cardseg.operators import derive, merchants as merchant_ops, statements as stmt_ops, summaries, txns
+from cardseg.operators import derive, habits, merchants as merchant_ops, prediction, statements as stmt_ops, summaries, txns
 from cardseg.plans import segments
 from cardseg.plans.segments import segment_holders
 from cardseg.plans.tables import PublishedTable
@@ -216,6 +216,27 @@ def missed_minimum_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed.join(found, "cust_id", "left")
 
 
+def missed_payment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk that each holder misses the latest minimum payment, from earlier statements, and what happened."""
+    return prediction.missed_payment_risk(stmt_ops.current_statements(tables.statements(spark, data_dir)))
+
+
+def limit_raise_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether holders spend more after their credit limit is raised."""
+    current = stmt_ops.current_statements(tables.statements(spark, data_dir))
+    return habits.limit_raise_effect(current, tables.card_txns(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders scored by how recently, how often and for how much they buy."""
+    return habits.rfm_scores(tables.card_txns(spark, data_dir))
+
+
+def unusual_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases far above what the holder usually spends, for fraud checks."""
+    return habits.unusual_purchases(tables.card_txns(spark, data_dir))
+
+
 def merchant_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_ops.merchant_name_keys(tables.merchants(spark, data_dir))
 

@@ -6,12 +6,14 @@ folder. It is loaded, never refitted, so a change in the results is a change in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardseg import FEATURES, KEY
 from cardseg.functions.columns import before
-from cardseg.operators import drift, evaluate, kmeans, summaries
+from cardseg.operators import drift, evaluate, kmeans, prediction, summaries
 from cardseg.operators.plane import build_plane, fit_plane, project
 from cardseg.operators.scoring import SegmentModel
 from cardseg.plans import segments
@@ -20,6 +22,8 @@ from cardseg.plans.tables import PublishedTable
 from cardseg.session import materialize, shared_dir
 from cardseg.sources import tables
 
+log = logging.getLogger(__name__)
+
 MOVED_SCHEMA = "CUST_ID STRING, old_segment INT, new_segment INT, changed BOOLEAN"
 
 
@@ -32,6 +36,14 @@ def segment_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.segment_shares(drift.complete_snapshots(_snapshots(spark, data_dir)), saved_model(spark, data_dir))
 
 
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holder's segment over time, as periods; published as a table."""
+    complete = drift.complete_snapshots(_snapshots(spark, data_dir))
+    scored = materialize(saved_model(spark, data_dir).score(complete, keep=(drift.DATE,)).select(KEY, drift.DATE, "segment"))
+    history = PublishedTable(spark, f"{shared_dir(spark)}/cardseg/tables/segment_history")
+    return spark.read.parquet(history.publish(drift.segment_periods(scored)))
+
+
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature is, at each month end, from the holders that the saved model was fitted on."""
     early = tables.card_summaries(spark, data_dir).where(before("extract_ts", MODEL_CUTOFF))
@@ -77,15 +89,33 @@ def refit_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved
 
 
-def spend_classes(reviews: DataFrame) -> DataFrame:
-    """(cust_id, label): 0 where the latest review says low, 1 where it says medium or high.
+def reviewed_groups(reviews: DataFrame) -> DataFrame:
+    """(cust_id, known_group): low, medium or high, as the holder's latest review says.
 
-    A holder whose latest review says anything else has no class, whatever earlier ones say.
+    A holder whose latest review says anything else has no group, whatever earlier ones say.
     """
     latest = reviews.groupBy("cust_id").agg(F.max(F.struct("reviewed_ts", "review_id", "spend_group")).alias("r"))
-    group = F.lower(F.trim("r.spend_group"))
-    label = F.when(group == "low", 0).when(group.isin("medium", "high"), 1)
-    return latest.select("cust_id", label.alias("label")).where(F.col("label").isNotNull())
+    known = latest.select("cust_id", F.lower(F.trim("r.spend_group")).alias("known_group"))
+    return known.where(F.col("known_group").isin(*prediction.SPEND_GROUPS))
+
+
+def spend_classes(reviews: DataFrame) -> DataFrame:
+    """(cust_id, label): 0 where the latest review says low, 1 where it says medium or high."""
+    return reviewed_groups(reviews).select("cust_id", F.when(F.col("known_group") == "low", 0).otherwise(1).alias("label"))
+
+
+def predict_spend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spending group of every complete holder, learned from the reviewed ones; logs its accuracy on the test split."""
+    holders = summaries.drop_incomplete(summaries.current_summaries(tables.card_summaries(spark, data_dir)))
+    known = reviewed_groups(tables.read_table(spark, data_dir, "holder_reviews")).withColumnRenamed("cust_id", "_reviewed")
+    split = F.when(evaluate.is_train(), "train").otherwise("test")
+    both = holders.select(KEY, split.alias("split"), *FEATURES).join(known, F.col(KEY) == F.col("_reviewed"), "left")
+    predicted = prediction.predict_spend_groups(materialize(both.drop("_reviewed")))
+    out = materialize(predicted.select(KEY, "split", "known_group", "predicted_group"))
+    right = F.avg((F.col("known_group") == F.col("predicted_group")).cast("double"))
+    tested = out.where((F.col("split") == "test") & F.col("known_group").isNotNull()).agg(F.count("*"), right).first()
+    log.info("spending groups: %s reviewed test holders, share predicted right: %s", *tested)
+    return out
 
 
 def segment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
