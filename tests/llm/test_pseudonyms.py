@@ -27,6 +27,9 @@ VALUES = {
     "ip": ["192.0.2.17", "255.255.255.0"],
     "date": ["1984-02-29", "31.12.1999", "01/02/2003"],
     "email": ["ann.lee+x7@mail.example.com", "Zoé.42@example.org"],
+    "ipv6": ["2001:0db8:85a3:0000:0000:8a2e:0370:7334", "2001:db8::1"],
+    "ssn": ["123-45-6789"],
+    "iban": ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "BE68 5390 0754 7034"],
     "secret": ['token = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8"'],
 }
 
@@ -40,10 +43,13 @@ def test_round_trip_within_the_format(spark, kind):
         assert first == second == third != value
         assert re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", first))) == re.sub(
             "[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", value))
-        ) or kind in ("ip", "secret")
+        ) or kind in ("ip", "ipv6", "secret")
         if kind == "card":
             assert luhn(first) and first[:4] == value[:4]
-        if kind == "ip":
+        if kind == "iban":
+            digits = "".join(str(int(c, 36)) for c in first.replace(" ", "")[4:] + first[:4])
+            assert int(digits) % 97 == 1 and first[:2] == value[:2]
+        if kind in ("ip", "ipv6"):
             ipaddress.ip_address(first)
         if kind == "date":
             layout = "%Y-%m-%d" if "-" in value else "%d.%m.%Y" if "." in value else "%d/%m/%Y"
@@ -61,6 +67,29 @@ def test_names_of_secrets_in_any_case(spark):
     assert changed(spark, new, undo=True) == texts
 
 
+def test_secrets_without_double_quotes(spark):
+    texts = ["api_key = sk-live-4eC39Hq, then", "password='ab'", '{"password": "hunter"}', "token: short1", "secret = undisclosed"]
+    new = changed(spark, texts)
+    assert [a == b for a, b in zip(texts, new)] == [False, False, False, True, True]
+    assert re.fullmatch(r"api_key = [a-z]{2}-[a-z]{4}-\d[a-z][A-Z]\d{2}[A-Z][a-z], then", new[0])
+    assert changed(spark, new, undo=True) == texts
+
+
+def test_no_value_keeps_its_place_and_none_meet(spark):
+    letters = [f"{a}{b}@example.org" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    for names in (letters, [f"{c}@example.org" for c in "abcdefghij"], [f"{i}x@example.org" for i in range(10)]):
+        new = changed(spark, names)
+        assert len(set(new)) == len(names) and all(a != b for a, b in zip(names, new))
+
+
+def test_chosen_kinds_and_any_issuer(spark):
+    texts = ["407-555-7710 on 1984-02-29", "+1 407 555 7710", "1000000000000008", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id INT, text STRING")
+    rows = sorted(pseudonymise(frame, KEY, kinds=["phone", "card"], issuers=False).collect())
+    assert [r["n_replaced"] for r in rows] == [0, 1, 1, 0] and rows[0]["text"] == texts[0] and luhn(rows[2]["text"])
+    assert changed(spark, texts)[2] == texts[2]
+
+
 def test_one_card_in_two_layouts_stays_linked(spark):
     plain, spaced, phone, bare = changed(spark, ["4111111111111111", "4111 1111 1111 1111", "+1 (407) 555-7710", "(407) 555-7710"])
     assert plain == spaced.replace(" ", "") and phone == f"+1 {bare}"
@@ -73,6 +102,7 @@ def test_days_of_a_year_map_one_to_one(spark):
 
 def test_invalid_values_and_plain_texts_stay(spark):
     texts = ["4111111111111112", "9807915762804490", "1999-02-30", "256.1.1.1", "1.2.3.4.5", "call 12345", "a@b", "v = 3.14159", ""]
+    texts += ["version 10.20.30.40", "at 12:34:56", "std::vector::size", "DE88 3704 0044 0532 0130 00", "x192.0.2.17", "a1:b2"]
     assert changed(spark, texts + [None]) == texts + [None]
 
 
