@@ -59,6 +59,31 @@ SELECT CAST(date_trunc('month', txn_ts) AS DATE) AS month, count(DISTINCT cust_i
 FROM ({DEDUPE_CARD_TXNS_SQL}) t GROUP BY 1
 """
 
+_PURCHASES = f"""
+SELECT * FROM ({DEDUPE_CARD_TXNS_SQL}) WHERE kind IN ('purchase', 'installment_purchase') AND isfinite(amount)
+"""
+
+RFM_SCORES_SQL = f"""
+WITH holders AS (
+  SELECT cust_id, CAST(max(txn_ts) AS DATE) AS last_day, count(*) AS purchases, round(sum(amount), 2) AS spend
+  FROM ({_PURCHASES}) t WHERE {_WINDOW} GROUP BY cust_id
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INT) AS recency,
+  CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INT) AS frequency,
+  CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INT) AS monetary
+FROM holders
+"""
+
+UNUSUAL_PURCHASES_SQL = f"""
+SELECT txn_id, cust_id, kind, txn_ts, amount, earlier, exp(logs / earlier) AS usual, round(amount / exp(logs / earlier), 6) AS ratio
+FROM (
+  SELECT *, count(*) OVER past AS earlier, sum(ln(amount)) OVER past AS logs
+  FROM (SELECT *, epoch_us(txn_ts) AS instant FROM ({_PURCHASES}) WHERE amount > 0)
+  WINDOW past AS (PARTITION BY cust_id, kind ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+WHERE earlier >= 5 AND round(amount / exp(logs / earlier), 6) >= 10
+"""
+
 TXN_VALIDATION_SQL = f"""
 SELECT txn_id, reason IS NULL AS accepted, reason FROM (
   SELECT t.txn_id, CASE
@@ -76,6 +101,24 @@ SELECT * FROM (SELECT DISTINCT * FROM statements)
 QUALIFY row_number() OVER (PARTITION BY cust_id, cycle_end ORDER BY loaded_ts DESC, statement_id DESC) = 1
 """
 
+LIMIT_RAISE_EFFECT_SQL = f"""
+WITH months AS (
+  SELECT cust_id, CAST(date_trunc('month', cycle_end) AS DATE) AS month, credit_limit FROM ({CURRENT_STATEMENTS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY cust_id, date_trunc('month', cycle_end) ORDER BY cycle_end DESC) = 1
+), raises AS (
+  SELECT a.cust_id, min(a.month) AS raised FROM months a JOIN months b
+  ON a.cust_id = b.cust_id AND b.month = a.month - INTERVAL 1 MONTH AND a.credit_limit > b.credit_limit
+  WHERE NOT isnan(a.credit_limit) AND NOT isnan(b.credit_limit) GROUP BY a.cust_id
+), spent AS (
+  SELECT cust_id, CAST(date_trunc('month', txn_ts) AS DATE) AS month, sum(amount) AS spend FROM ({_PURCHASES}) GROUP BY ALL
+), held AS (
+  SELECT month, raised, coalesce(spend, 0) AS spend
+  FROM months LEFT JOIN raises USING (cust_id) LEFT JOIN spent USING (cust_id, month)
+), others AS (SELECT month, avg(spend) AS usual FROM held WHERE raised IS NULL GROUP BY month)
+SELECT CAST(date_diff('month', raised, month) AS INT) AS month_offset, count(*) AS holders, avg(spend) AS avg_spend, avg(usual) AS baseline
+FROM held LEFT JOIN others USING (month) WHERE raised IS NOT NULL GROUP BY 1
+"""
+
 HOLDER_STATEMENT_ROLLUP_SQL = f"""
 WITH s AS (
   SELECT *, lag(cycle_end) OVER w AS prev_end, lag(closing_balance) OVER w AS prev_bal

@@ -27,6 +27,9 @@ PAIRS = {
     "holder_statement_rollup": (feeds.holder_statement_rollup, feeds.HOLDER_STATEMENT_ROLLUP_SQL),
     "summary_txn_reconciliation": (feeds.summary_txn_reconciliation, feeds.SUMMARY_TXN_RECONCILIATION_SQL),
     "card_accounts_fixture": (feeds.card_accounts_fixture, feeds.CARD_ACCOUNTS_FIXTURE_SQL),
+    "rfm_scores": (feeds.rfm_scores, feeds.RFM_SCORES_SQL),
+    "unusual_purchases": (feeds.unusual_purchases, feeds.UNUSUAL_PURCHASES_SQL),
+    "limit_raise_effect": (feeds.limit_raise_effect, feeds.LIMIT_RAISE_EFFECT_SQL),
     "stream_daily_spend": (streams.stream_daily_spend, streams.STREAM_DAILY_SPEND_SQL),
 }
 
