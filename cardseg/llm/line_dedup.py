@@ -16,7 +16,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardseg.llm.workspace import Workspace
 from cardseg.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -73,9 +72,6 @@ def drop_repeated_lines(
         .where(F.col("n_docs") >= min_docs)
         .select("h1", "h2", "first_id")
     )
-    # Written first: Spark splits a line that very many documents hold only if the other side
-    # of the join is not aggregated in the same stage.
-    repeated = Workspace(docs.sparkSession, "line_dedup").table("repeated", repeated)
     dropped = (
         lines.join(repeated, ["h1", "h2"])
         .where(F.col("id") != F.col("first_id"))
