@@ -38,9 +38,10 @@ MARKUP = re.compile(
 # Elements that are part of the text around them.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "time tt u var wbr "
+    "area base embed img input link meta param picture source track".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track".split())
+VOID = frozenset(["br", "col", "hr"])
 CLOSED_BY_ITSELF = frozenset("li dt dd tr td th option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_TAGS = frozenset(["article", "main"])

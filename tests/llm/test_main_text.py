@@ -64,3 +64,8 @@ def test_self_closed_and_custom_elements_hide_no_text():
       <svg><path d="M0"/><text>drawn</text></svg><button>press</button><p>four</p>"""
     page = Page(source)
     assert page.text([True] * len(page.tag)) == "one two three four"
+
+
+def test_images_and_other_inline_elements_split_no_word():
+    page = Page("<p>un<img src=a.png>broken<picture><source src=b><img src=b></picture> words<hr>next</p>")
+    assert page.text([True] * len(page.tag)) == "unbroken words next"
