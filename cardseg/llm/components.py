@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardseg.llm.hot_keys import join_counted
 from cardseg.llm.workspace import Workspace
 
 
@@ -14,16 +15,18 @@ def components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
     Alternates two steps until every node points at the smallest one it can reach: a
     node's larger neighbours are tied to its smallest neighbour, then its smaller ones
     are. The number of rounds grows with the logarithm of the longest chain, and the
-    edges never grow in number. Minima combine map-side, so a node with very many edges
-    is no hot spot. Loops and repeated edges do no harm.
+    edges never grow in number. Minima combine map-side, and nodes with very many edges
+    are known to every task, so they are no hot spots. Loops and repeated edges do no harm.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     links = work.table(f"{name}_0", links)
     state, turn = _fingerprint(links), 0
     while state[0]:
         turn += 1
-        links = work.table(f"{name}_{turn}", _tie_smaller(_tie_larger(links)))
-        work.drop(f"{name}_{turn - 1}")
+        larger = work.table(f"{name}_larger_{turn}", _tie_larger(links, work, f"{name}_least_{turn}"))
+        work.drop(f"{name}_{turn - 1}", f"{name}_least_{turn}")
+        links = work.table(f"{name}_{turn}", _tie_smaller(larger, work, f"{name}_lower_{turn}"))
+        work.drop(f"{name}_larger_{turn}", f"{name}_lower_{turn}")
         before, state = state, _fingerprint(links)
         if state == before:
             break
@@ -36,14 +39,16 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
 
 
-def _tie_larger(links: DataFrame) -> DataFrame:
+def _tie_larger(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     both = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(links.select("lo", "hi"))
-    smallest = both.groupBy("node").agg(F.min("other").alias("least"))
-    smallest = smallest.select("node", F.least("node", "least").alias("least"))
-    return both.where("other > node").join(smallest, "node").select(F.col("other").alias("hi"), F.col("least").alias("lo"))
+    smallest = both.groupBy("node").agg(F.min("other").alias("least"), F.count_if(F.col("other") > F.col("node")).alias("held"))
+    smallest = smallest.where("held > 0").select("node", F.least("node", "least").alias("least"), "held")
+    larger = links.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
+    return join_counted(larger, smallest, ["node"], work, name).select(F.col("other").alias("hi"), F.col("least").alias("lo"))
 
 
-def _tie_smaller(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("hi").agg(F.min("lo").alias("least"))
-    moved = links.join(smallest, "hi").where("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-    return moved.union(smallest).distinct()
+def _tie_smaller(links: DataFrame, work: Workspace, name: str) -> DataFrame:
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("least"), F.count("*").alias("held"))
+    tied = join_counted(links, smallest, ["hi"], work, name)
+    # The smallest neighbour stays tied to the node itself, the others to the smallest.
+    return tied.select(F.when(F.col("lo") == F.col("least"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("least").alias("lo")).distinct()

@@ -4,9 +4,10 @@ Headers, licence notes and menu lines occur in thousands of documents. Every lin
 is normalised (white space stripped at both ends, A-Z lower-cased) and hashed; a
 line found in several documents stays only in the document with the smallest id.
 
-Only hashes, ids and positions are shuffled to find the repeats, and the count of
-distinct documents combines map-side, so one line in a third of all documents is
-no hot spot. The text itself moves at most once, when the dropped positions join it.
+Only hashes, ids and positions are shuffled to find the repeats. Counts combine map-side,
+and lines that very many documents hold are known to every task, so one line in a third of
+all documents is no hot spot. The text itself moves at most once, when the dropped
+positions join it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardseg.llm.hot_keys import join_counted
+from cardseg.llm.workspace import Workspace
 from cardseg.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -59,6 +62,7 @@ def drop_repeated_lines(
     share is no repeat, and each row keeps its own text. An empty table gives an empty
     table. Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
+    work = Workspace(docs.sparkSession, "line_dedup")
     exploded = _hashed(docs, id_col, text_col).where(F.col("id").isNotNull())
     exploded = exploded.select("id", "text_hash", F.posexplode("lines").alias("pos", "line"))
     exploded = exploded.select("id", "text_hash", "pos", line_key(F.col("line")).alias("key"))
@@ -66,14 +70,15 @@ def drop_repeated_lines(
     lines = exploded.where(F.length("key") >= min_length).select(
         "id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")
     )
+    lines = work.table("lines", lines)
     repeated = (
         lines.groupBy("h1", "h2")
-        .agg(F.min("id").alias("first_id"), F.count_distinct("id").alias("n_docs"))
+        .agg(F.min("id").alias("first_id"), F.count_distinct("id").alias("n_docs"), F.count("*").alias("held"))
         .where(F.col("n_docs") >= min_docs)
-        .select("h1", "h2", "first_id")
+        .select("h1", "h2", "first_id", "held")
     )
     dropped = (
-        lines.join(repeated, ["h1", "h2"])
+        join_counted(lines, repeated, ["h1", "h2"], work, "repeated")
         .where(F.col("id") != F.col("first_id"))
         .groupBy("id", "text_hash")
         .agg(F.collect_set("pos").alias("dropped"))

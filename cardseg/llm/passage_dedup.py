@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardseg.llm.hot_keys import join_counted
 from cardseg.llm.near_duplicates import prefix_names
 from cardseg.llm.repeated_runs import repeated_runs, without_runs
 from cardseg.llm.similarity import linked_texts, sketched
@@ -91,16 +92,17 @@ def drop_repeated_passages(
     links = linked_texts(texts, distinct, n, threshold, work, repeated=True)
     clusters = work.table("clusters", links.select(F.col("id").alias("line"), "class"))
     found = places.join(clusters, "line", "left")
-    found = found.select("doc", "row", "pos", F.coalesce("class", "line").alias("class"))
-    repeated = found.groupBy("class").agg(F.min("doc").alias("kept_in"), F.max("doc").alias("last")).where("kept_in < last")
+    found = work.table("found", found.select("doc", "row", "pos", F.coalesce("class", "line").alias("class")))
+    span = F.min("doc").alias("kept_in"), F.max("doc").alias("last"), F.count("*").alias("held")
+    repeated = found.groupBy("class").agg(*span).where("kept_in < last").drop("last")
     dropped = (
-        found.join(repeated, "class")
+        join_counted(found, repeated, ["class"], work, "repeated")
         .where("doc != kept_in")
         .groupBy("doc", "row")
         .agg(F.collect_set("pos").alias("dropped"), F.collect_set("kept_in").alias("kept_in"))
     )
     dropped = work.table("dropped", dropped)
-    work.drop("distinct", "places", "clusters", "verified")
+    work.drop("distinct", "places", "clusters", "verified", "found", "repeated")
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc"), F.xxhash64(text).alias("row"), text.alias("text"))
     texts = texts.where((F.length("text") >= 2 * min_run - 1) & F.col("doc").isNotNull())
     texts = texts.join(dropped, ["doc", "row"], "left").select("doc", "row", _without_lines(F.col("text")).alias("text"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardseg.llm.hot_keys import join_counted
 from cardseg.llm.similarity import slices
 from cardseg.llm.words import Words, rolled, split_words
 from cardseg.llm.workspace import Workspace
@@ -75,16 +76,18 @@ def repeated_runs(texts: DataFrame, size: int, work: Workspace) -> DataFrame:
             )
 
     def in_several(table: DataFrame, key: str) -> DataFrame:
-        return table.groupBy(key).agg(F.min("doc").alias("held_in"), F.max("doc").alias("last")).where("held_in < last")
+        span = F.min("doc").alias("held_in"), F.max("doc").alias("last"), F.count("*").alias("held")
+        return table.groupBy(key).agg(*span).where("held_in < last").drop("last")
 
     names = work.table("run_names", texts.mapInArrow(named, "doc LONG, row LONG, name LONG"))
-    held = names.join(in_several(names, "name").select("name"), "name").groupBy("doc", "row").agg(F.collect_set("name").alias("names"))
-    held = work.table("held_names", held)
+    held = join_counted(names, in_several(names, "name").drop("held_in"), ["name"], work, "common_names")
+    held = work.table("held_names", held.groupBy("doc", "row").agg(F.collect_set("name").alias("names")))
+    work.drop("run_names", "common_names")
     runs = texts.join(held, ["doc", "row"]).mapInArrow(hashed, "doc LONG, row LONG, start INT, run LONG")
     runs = work.table("runs", runs)
-    found = runs.join(in_several(runs, "run"), "run").where("doc > held_in").groupBy("doc", "row")
+    found = join_counted(runs, in_several(runs, "run"), ["run"], work, "common_runs").where("doc > held_in").groupBy("doc", "row")
     found = work.table("repeated_runs", found.agg(F.collect_set("start").alias("starts"), F.collect_set("held_in").alias("held_in")))
-    work.drop("run_names", "held_names", "runs")
+    work.drop("held_names", "runs", "common_runs")
     return found
 
 
