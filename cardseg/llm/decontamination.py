@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardseg.llm.similarity import slices
 from cardseg.llm.words import Words, split_words
-from cardseg.llm.workspace import Workspace
+from cardseg.llm.workspace import Workspace, set_aside
 from cardseg.sources.tables import read_table
 
 # Item bytes in one automaton: about 100 MB of memory in a task.
@@ -211,14 +212,14 @@ def mark_passages(
         marked = marked.mapInArrow(run, T.StructType(fields))
         if not last:
             marked = work.table(f"pass_{split}", marked)
-    return marked.select(*carry, *added.fieldNames()[:-1])
+    return marked.select(*[F.col(f"`{c}`") for c in carry], *added.fieldNames()[:-1])
 
 
 def _marker(benchmark: Benchmark, text_col: str, columns: list[str], max_coverage: float, cut: bool):
     limit = Fraction(str(max_coverage))  # exact where a document lies on the limit
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text_col)):
             words = split_words(batch.column(text_col))
             hit, items = benchmark.find(words)
             if "hit_words" in batch.schema.names:  # what earlier passes found
@@ -251,7 +252,9 @@ def _marker(benchmark: Benchmark, text_col: str, columns: list[str], max_coverag
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that no benchmark item contaminates, as they are."""
-    return mark_passages(docs, items).where("NOT contaminated").select(*[f"`{c}`" for c in docs.columns])
+    added = ["n_words", "n_hit", "found_items", "contaminated", "hit_words"]
+    marked = mark_passages(set_aside(docs, added), items).where("NOT contaminated")
+    return marked.drop(*added).toDF(*docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

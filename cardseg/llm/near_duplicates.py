@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardseg.llm.similarity import linked_texts, sketched
 from cardseg.llm.words import mix
-from cardseg.llm.workspace import Workspace
+from cardseg.llm.workspace import Workspace, set_aside
 from cardseg.sources.tables import read_table
 
 
@@ -106,9 +106,10 @@ def first_of_each_class(docs: DataFrame) -> DataFrame:
     """
     placed = _placed(docs.select(F.col("doc_id").alias("id"), "text"), n=5, threshold=0.8, trees=20, depth=6, recall=0.999)
     first = placed.where("first.id = id AND first.key = key").select(F.col("id").alias("doc_id"), F.col("key").alias("row_key"))
-    keyed = docs.withColumn("row_key", _row_key("doc_id", "text"))
+    given = set_aside(docs, ["row_key"])
+    keyed = given.withColumn("row_key", _row_key("doc_id", "text"))
     kept = keyed.join(first.distinct(), ["doc_id", "row_key"], "left_semi").dropDuplicates(["doc_id", "row_key"])
-    return kept.drop("row_key").unionByName(docs.where("doc_id IS NULL"))
+    return kept.select(*[F.col(f"`{c}`") for c in given.columns]).toDF(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cardseg.llm.similarity import slices
 from cardseg.llm.words import mix, shingles, split_words
-from cardseg.llm.workspace import Workspace, send_package
+from cardseg.llm.workspace import Workspace, send_package, set_aside
 from cardseg.sources.tables import read_table
 
 ROWS = 1 << 18
@@ -188,8 +188,9 @@ def fitted_quality(docs: DataFrame, labels: DataFrame) -> Model:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model trained on them and ``labels`` takes for good."""
-    return score_quality(docs, fitted_quality(docs, labels)).where("score >= 0.5").select(*[f"`{c}`" for c in docs.columns])
+    """The rows of ``docs`` that a model trained on them and ``labels`` takes for good, as they are."""
+    scored = score_quality(set_aside(docs, ["score"]), fitted_quality(docs, labels))
+    return scored.where("score >= 0.5").drop("score").toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,13 @@ def send_package(spark: SparkSession) -> None:
     _SENT.add(context.applicationId)
 
 
+def set_aside(docs: DataFrame, added: list[str]) -> DataFrame:
+    """``docs`` with columns named like one of ``added`` renamed, in the same order."""
+    free = "_" * (1 + max(map(len, docs.columns)))
+    taken = {name.lower() for name in added}
+    return docs.toDF(*[free + c if c.lower() in taken else c for c in docs.columns])
+
+
 class Workspace:
     """A folder of this run under ``spark.checkpoint.dir``.
 
