@@ -6,8 +6,8 @@ with a corrupt-record column: a line with a non-numeric token in a numeric colum
 wrong field count is set aside with its text instead of failing the job or turning into
 nulls. Values come back exactly: spaces and line breaks stay, and an empty text is not a null.
 
-A quoted value may span lines, so a file can't be cut between tasks: each file is read by
-one task. Deliver a large extract as a folder of part files, which are read in parallel.
+A quoted value may span lines. Large files are still read by many tasks (``csv_records``), be
+the extract one file or a folder of part files.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardseg.sources.csv_records import csv_records
 from cardseg.sources.schemas import CARD_SUMMARIES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -58,13 +59,15 @@ def parse_summaries_csv(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"the CSV header lacks: {', '.join(missing)}")
     fields = [declared.get(c, T.StructField(c, T.StringType())) for c in header]
-    parsed = (
-        spark.read.options(**csv_options(), emptyValue=EMPTY, enforceSchema="false")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(T.StructType([*fields, T.StructField(CORRUPT, T.StringType())]))
-        .csv(path)
+    ddl = lambda columns: ", ".join(f"`{c.name.replace('`', '``')}` {c.dataType.simpleString()}" for c in columns)
+    options = {**csv_options(), "emptyValue": EMPTY, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    titles = F.from_csv(F.lower("record"), ddl(T.StructField(c, T.StringType()) for c in header), csv_options())
+    shared = F.coalesce(titles == F.struct(*[F.lit(c.lower()).alias(c) for c in header]), F.lit(False))
+    is_data = F.when(~F.col("header"), True).when(shared, False).otherwise(
+        F.raise_error(F.concat(F.lit("the CSV files differ in their header: "), "record")).cast("boolean")
     )
+    schema = ddl([*fields, T.StructField(CORRUPT, T.StringType())])
+    parsed = csv_records(spark, path).where(is_data).select(F.from_csv("record", schema, options).alias("row")).select("row.*")
 
     def value(field: T.StructField):
         if field.name not in header:

@@ -1,15 +1,17 @@
 """CSV extracts: exact values, columns by name, and segmentation straight from the file."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardseg import FEATURES, KEY
 from cardseg.plans import feeds, jobs, segments, streams
 from cardseg.plans.extracts import load_csv_extract, segment_csv_extract
 from cardseg.plans.tables import PublishedTable
 from cardseg.session import shared_dir
-from cardseg.sources.csv import write_summaries_csv
+from cardseg.sources.csv import parse_summaries_csv, write_summaries_csv
 from cardseg.sources.schemas import CARD_SUMMARIES
 from cardseg.sources.tables import card_summaries, card_txns
 
@@ -43,6 +45,33 @@ def test_every_partition_writes_its_own_file(spark, sf0001, tmp_path):
     assert sorted(map(str, load_csv_extract(spark, f"{tmp_path}/csv").collect())) == sorted(map(str, summaries.collect()))
 
 
+@pytest.mark.parametrize("block", [150, 4000])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, block):
+    # Made-up ids full of the characters that CSV must quote or escape.
+    draw = random.Random(block)
+    ids = ["".join(draw.choices('ab ,"\\\n\ré', k=draw.randrange(1, 40))) for _ in range(300)] + ["\n" * 9000]
+    rows = [(key, *[1.5] * 10, 1, 2, *[None] * 4, 6, dt.datetime(2027, 1, 2)) for key in ids]
+    write_summaries_csv(spark.createDataFrame(rows, CARD_SUMMARIES).coalesce(1), f"{tmp_path}/csv")
+    assert len(list(tmp_path.glob("csv/*.csv"))) == 1
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    try:
+        parsed = parse_summaries_csv(spark, f"{tmp_path}/csv").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted(r[KEY] for r in parsed) == sorted(ids) and {r["_line"] for r in parsed} == {None}
+    tasks = [r["task"] for r in parsed]
+    assert max(map(tasks.count, set(tasks))) < len(ids) / 2
+
+
+def test_files_of_one_folder_share_their_header(spark, sf0001, tmp_path):
+    holders = card_summaries(spark, sf0001).limit(5)
+    write_summaries_csv(holders.coalesce(1), f"{tmp_path}/csv")
+    holders.select(*reversed(holders.columns)).coalesce(1).write.mode("append").csv(f"{tmp_path}/csv", header=True)
+    with pytest.raises(Exception, match="header"):
+        load_csv_extract(spark, f"{tmp_path}/csv")
+
+
 def test_segments_from_a_file_in_any_column_order(spark, sf0001, tmp_path):
     holders = segments.current_summaries_table(spark, sf0001).drop("extract_ts")
     write_summaries_csv(holders, f"{tmp_path}/plain")
